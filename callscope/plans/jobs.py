@@ -12,7 +12,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from callscope.operators import enrich, interventions, marts, reports
+from callscope.operators import (
+    customers,
+    enrich,
+    experiments,
+    interventions,
+    marts,
+    quality,
+    reports,
+    traffic,
+)
 from callscope.sources.tables import Sources
 
 
@@ -122,3 +131,158 @@ def routing_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def fallback_impact(spark: SparkSession, source_dir: str) -> DataFrame:
     return interventions.fallback_impact(Sources(spark, source_dir).calls)
+
+
+# Customer analytics ---------------------------------------------------------
+
+
+def monthly_customer_spend(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers.monthly_customer_spend(Sources(spark, source_dir).calls)
+
+
+def budget_overruns(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = Sources(spark, source_dir)
+    return customers.budget_overruns(src.calls, src.profiles)
+
+
+def plan_usage_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers.plan_usage_summary(customer_usage(spark, source_dir))
+
+
+def segment_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers.segment_rollup(customer_usage(spark, source_dir))
+
+
+def churn_usage_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers.churn_usage_comparison(customer_usage(spark, source_dir))
+
+
+def signup_cohort_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = Sources(spark, source_dir)
+    return customers.signup_cohort_activity(src.calls, src.profiles)
+
+
+def monthly_active_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers.monthly_active_customers(Sources(spark, source_dir).calls)
+
+
+def customer_model_switches(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers.customer_model_switches(Sources(spark, source_dir).calls)
+
+
+def top_customers_per_industry(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
+    return customers.top_customers_per_industry(customer_usage(spark, source_dir), k)
+
+
+def latency_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = Sources(spark, source_dir)
+    return customers.latency_by_region(src.calls, src.profiles)
+
+
+def orphan_calls(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = Sources(spark, source_dir)
+    return customers.orphan_calls(src.calls, src.profiles)
+
+
+# Traffic and model mix -------------------------------------------------------
+
+
+def hourly_traffic(spark: SparkSession, source_dir: str) -> DataFrame:
+    return traffic.hourly_traffic(Sources(spark, source_dir).calls)
+
+
+def cost_bucket_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    return traffic.cost_bucket_mix(Sources(spark, source_dir).calls)
+
+
+def latency_tier_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    return traffic.latency_tier_mix(Sources(spark, source_dir).calls)
+
+
+def token_efficiency_by_use_case(spark: SparkSession, source_dir: str) -> DataFrame:
+    return traffic.token_efficiency_by_use_case(Sources(spark, source_dir).calls)
+
+
+def latency_percentiles_by_use_case(spark: SparkSession, source_dir: str) -> DataFrame:
+    return traffic.latency_percentiles_by_use_case(Sources(spark, source_dir).calls)
+
+
+def model_share_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return traffic.model_share_by_month(Sources(spark, source_dir).calls)
+
+
+def volume_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
+    return traffic.volume_anomalies(daily_volume(spark, source_dir))
+
+
+def top_use_cases_per_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    return traffic.top_use_cases_per_model(Sources(spark, source_dir).calls)
+
+
+def slowest_calls(spark: SparkSession, source_dir: str, k: int = 100) -> DataFrame:
+    return traffic.slowest_calls(Sources(spark, source_dir).calls, k)
+
+
+def csat_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
+    return traffic.csat_histogram(Sources(spark, source_dir).calls)
+
+
+def error_type_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
+    return traffic.error_type_breakdown(Sources(spark, source_dir).calls)
+
+
+def csat_rolling_7d_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    return traffic.csat_rolling_7d_model(Sources(spark, source_dir).calls)
+
+
+def missing_model_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    return traffic.missing_model_days(Sources(spark, source_dir).calls)
+
+
+# Experiments -------------------------------------------------------------------
+
+
+def experiment_effects(spark: SparkSession, source_dir: str) -> DataFrame:
+    return experiments.experiment_effects(Sources(spark, source_dir).experiments)
+
+
+def experiment_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return experiments.experiment_summary(Sources(spark, source_dir).experiments)
+
+
+def experiment_observed_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = Sources(spark, source_dir)
+    return experiments.experiment_observed_metrics(src.experiments, src.calls)
+
+
+def active_experiments_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    return experiments.active_experiments_daily(Sources(spark, source_dir).experiments)
+
+
+def latest_significant_experiment(spark: SparkSession, source_dir: str) -> DataFrame:
+    return experiments.latest_significant_experiment(Sources(spark, source_dir).experiments)
+
+
+# Data quality ---------------------------------------------------------------------
+
+
+def dedupe_calls(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.dedupe_calls(Sources(spark, source_dir).calls)
+
+
+def log_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = Sources(spark, source_dir)
+    return quality.log_quality_report(src.calls, src.rates)
+
+
+def profile_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.profile_duplicates(Sources(spark, source_dir).profiles)
+
+
+def billing_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = Sources(spark, source_dir)
+    return quality.billing_reconciliation(src.calls, src.rates)
+
+
+def late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.late_arrivals(Sources(spark, source_dir).calls)
