@@ -10,7 +10,10 @@ the same inputs; ``pipeline`` writes those tables once for a reporting run.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from callscope.operators import (
     customers,
@@ -22,6 +25,10 @@ from callscope.operators import (
     reports,
     traffic,
 )
+from callscope.plans import pipeline
+from callscope.session import job_dir
+from callscope.sources import landing, schemas
+from callscope.sources.files import read_parquet
 from callscope.sources.tables import Sources
 
 
@@ -286,3 +293,60 @@ def billing_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.late_arrivals(Sources(spark, source_dir).calls)
+
+
+# Jobs that write their outputs ----------------------------------------------------
+#
+# These jobs write under a stable folder per job and source inside the shared
+# folder (``spark.checkpoint.dir``), so a rerun replaces the earlier outputs,
+# and return their result read back from what was written.
+
+
+def _out(spark: SparkSession, job: str, source_dir: str) -> str:
+    key = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:10]
+    return job_dir(spark, job, key)
+
+
+def _landed_schema(schema: T.StructType) -> T.StructType:
+    """Typed columns of landed rows: file, line number, then the table's columns."""
+    return T.StructType(
+        [T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType())]
+        + list(schema.fields)
+    )
+
+
+def validate_calls(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write fit calls to the clean table and the rest to the quarantine, then
+    return every call's id, arrival time and broken rule (null when fit)."""
+    src = Sources(spark, source_dir)
+    out = _out(spark, "validated_calls", source_dir)
+    quality.write_validated(quality.flag_calls(src.calls, src.rates), out)
+    return spark.read.parquet(out).select("log_id", "received_at", "reason")
+
+
+def ingest_call_csv(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Parse the landed call CSV lines, write typed calls and the quarantine,
+    and return the typed calls."""
+    out = _out(spark, "landed_calls", source_dir)
+    landing.write_parsed(landing.parse_call_lines(Sources(spark, source_dir).csv_drops), out)
+    return read_parquet(spark, f"{out}/status=valid", _landed_schema(schemas.CALL_CSV))
+
+
+def ingest_profile_csv(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Parse the landed profile CSV lines, write typed profiles and the
+    quarantine, and return the typed profiles."""
+    out = _out(spark, "landed_profiles", source_dir)
+    landing.write_parsed(landing.parse_profile_lines(Sources(spark, source_dir).csv_drops), out)
+    return read_parquet(spark, f"{out}/status=valid", _landed_schema(schemas.CUSTOMER_PROFILES))
+
+
+def curate_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    return pipeline.curate_warehouse_job(spark, source_dir)
+
+
+def analysis_reports(spark: SparkSession, source_dir: str) -> DataFrame:
+    return pipeline.analysis_reports_job(spark, source_dir)
+
+
+def dashboard_datasets(spark: SparkSession, source_dir: str) -> DataFrame:
+    return pipeline.dashboard_datasets_job(spark, source_dir)
