@@ -41,6 +41,11 @@ def _model_metrics(calls: DataFrame, key: Column, key_name: str) -> DataFrame:
         exact_sum("cost_usd", COST_SCALE).alias("total_cost_usd"),
         integer_mean("csat_score").alias("avg_csat"),
     )
+    return round_model_metrics(agg, key_name)
+
+
+def round_model_metrics(agg: DataFrame, key_name: str) -> DataFrame:
+    """Round the unrounded per-key, per-model measures and add the error rate."""
     failed_share = (F.col("total_calls") - F.col("success_calls")) / F.col("total_calls")
     return agg.select(
         key_name,
@@ -105,8 +110,16 @@ def customer_usage(calls: DataFrame, profiles: DataFrame) -> DataFrame:
     decimals and then to two; the favourite model and top use case are the
     most frequent non-null values, ties going to the smallest string.
     """
-    usage = usage_aggregates(calls)
-    joined = distinct_profiles(profiles).join(usage, "customer_id", "left")
+    return finish_customer_usage(distinct_profiles(profiles), usage_aggregates(calls))
+
+
+def finish_customer_usage(profiles: DataFrame, usage: DataFrame) -> DataFrame:
+    """Join unrounded per-account usage to the profiles and round it.
+
+    ``usage`` has ``customer_id, total_calls, total_tokens, spend, csat,
+    success_share, favourite_model, top_use_case``.
+    """
+    joined = profiles.join(usage, "customer_id", "left")
     return joined.select(
         *PROFILE_COLUMNS,
         F.coalesce("total_calls", F.lit(0)).cast("long").alias("total_calls"),
