@@ -16,10 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from callscope.operators import (
+    approx,
     customers,
     enrich,
     experiments,
     interventions,
+    learning,
     marts,
     quality,
     reports,
@@ -350,3 +352,39 @@ def analysis_reports(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dashboard_datasets(spark: SparkSession, source_dir: str) -> DataFrame:
     return pipeline.dashboard_datasets_job(spark, source_dir)
+
+
+# Approximate aggregates -------------------------------------------------------------
+
+
+def approx_p95_latency_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_p95_latency_daily(Sources(spark, source_dir).calls)
+
+
+def approx_distinct_customers_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_distinct_customers_daily(Sources(spark, source_dir).calls)
+
+
+def approx_heavy_hitters(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_heavy_hitters(Sources(spark, source_dir).calls)
+
+
+# Learned models -----------------------------------------------------------------------
+
+
+def churn_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = Sources(spark, source_dir)
+    return learning.churn_model(marts.customer_usage(src.calls, src.profiles), src.calls)
+
+
+def csat_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    return learning.csat_model(Sources(spark, source_dir).calls)
+
+
+def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = Sources(spark, source_dir)
+    return learning.customer_segments(marts.customer_usage(src.calls, src.profiles), src.calls)
+
+
+def volume_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    return learning.volume_forecast(Sources(spark, source_dir).calls)
