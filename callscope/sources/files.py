@@ -1,12 +1,14 @@
 """CSV and Parquet sources and sinks.
 
-Sinks replace their target and return the number of rows written, counted
-with an observation during the write itself rather than by a second pass.
+Sinks replace their target and return the number of rows written. For
+Parquet the count comes from the written files' footers (row-group
+metadata), so it costs no second pass over the data; CSV sinks hold bounded
+reports and are counted by reading them back.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -54,19 +56,13 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = N
     return conform(df, schema) if schema is not None else df
 
 
-def _observed(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
-    obs = Observation(name)
-    return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
-
-
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> int:
     """Replace the Parquet table at ``path``; returns the rows written."""
-    counted, obs = _observed(df, "parquet_rows")
-    writer = counted.write.mode("overwrite")
+    writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return int(obs.get["rows"])
+    return df.sparkSession.read.parquet(path).count()
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> int:
@@ -76,9 +72,8 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> int:
     whose size is bounded (a few rows per model, month or use case).
     """
     out = df.coalesce(1) if single_file else df
-    counted, obs = _observed(out, "csv_rows")
     (
-        counted.write.mode("overwrite")
+        out.write.mode("overwrite")
         .option("header", "true")
         .option("quote", '"')
         .option("escape", '"')
@@ -87,4 +82,4 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> int:
         .option("dateFormat", "yyyy-MM-dd")
         .csv(path)
     )
-    return int(obs.get["rows"])
+    return df.sparkSession.read.option("header", "true").csv(path).count()
