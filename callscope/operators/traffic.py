@@ -148,16 +148,30 @@ def volume_anomalies(daily_volume: DataFrame, window_days: int = 28, z_limit: fl
     """Days whose total calls depart by more than ``z_limit`` population standard
     deviations from the preceding ``window_days`` days (missing days count 0).
 
-    The series holds one row per calendar day, so the single ordered window
-    is bounded by the span of days, not by the number of calls.
+    Gaps are filled from each day to the next with zero-call days, and the
+    single ordered window runs over one row per calendar day: its size is
+    bounded by the span of days, not by the number of calls.
     """
-    span = daily_volume.agg(F.min("date").alias("lo"), F.max("date").alias("hi"))
-    days = span.select(F.explode(F.sequence("lo", "hi")).alias("date"))
-    series = days.join(daily_volume, "date", "left").select(
-        "date", F.coalesce("total_calls", F.lit(0)).cast("long").alias("calls")
+    ordered = Window.orderBy("date")
+    nxt = F.lead("date").over(ordered)
+    gap_days = F.sequence(F.date_add("date", 1), F.date_sub("next", 1))
+    filled = (
+        daily_volume.select("date", F.col("total_calls").cast("long").alias("calls"), nxt.alias("next"))
+        .select(
+            F.explode(
+                F.concat(
+                    F.array(F.struct("date", "calls")),
+                    F.when(
+                        F.datediff("next", "date") > 1,
+                        F.transform(gap_days, lambda d: F.struct(d.alias("date"), F.lit(0).cast("long").alias("calls"))),
+                    ).otherwise(F.array().cast("array<struct<date:date,calls:bigint>>")),
+                )
+            ).alias("d")
+        )
+        .select("d.date", "d.calls")
     )
     w = Window.orderBy("date").rowsBetween(-window_days, -1)
-    stats = series.select(
+    stats = filled.select(
         "date",
         "calls",
         F.count(F.lit(1)).over(w).alias("n"),
@@ -210,26 +224,32 @@ def csat_histogram(calls: DataFrame) -> DataFrame:
     calls; every score appears for every model with ratings."""
     rated = calls.where(F.col("model").isNotNull() & F.col("csat_score").isNotNull())
     counts = rated.groupBy("model", "csat_score").agg(F.count(F.lit(1)).alias("ratings"))
-    per_model = counts.groupBy("model").agg(F.sum("ratings").alias("rated"))
-    grid = per_model.select(
-        "model", "rated", F.explode(F.array(*[F.lit(s).cast("long") for s in CSAT_SCORES])).alias("csat_score")
+    # One row per model: its score counts (a handful of scores) and total.
+    per_model = counts.groupBy("model").agg(
+        F.map_from_entries(F.collect_list(F.struct("csat_score", "ratings"))).alias("by_score"),
+        F.sum("ratings").alias("rated"),
     )
-    return grid.join(counts, ["model", "csat_score"], "left").select(
+    scores = F.array(*[F.lit(s).cast("long") for s in CSAT_SCORES])
+    grid = per_model.select("model", "by_score", "rated", F.explode(scores).alias("csat_score"))
+    ratings = F.coalesce(F.element_at("by_score", F.col("csat_score")), F.lit(0)).cast("long")
+    return grid.select(
         "model",
         "csat_score",
-        F.coalesce("ratings", F.lit(0)).cast("long").alias("ratings"),
-        (F.coalesce("ratings", F.lit(0)) / F.col("rated") * F.lit(100.0)).alias("share_pct"),
+        ratings.alias("ratings"),
+        (ratings / F.col("rated") * F.lit(100.0)).alias("share_pct"),
     )
 
 
 def error_type_breakdown(calls: DataFrame) -> DataFrame:
     """Failures per model and error type, with each type's share of the model's
-    calls and of its failures, and the failures' mean latency."""
+    calls and of its failed calls (``is_success`` 0), and the failures' mean
+    latency."""
     agg = (
         _with_model(calls)
         .groupBy("model", "error_type")
         .agg(
             F.count(F.lit(1)).alias("n"),
+            F.count_if(F.col("is_success") == 0).alias("failed"),
             exact_mean("latency_ms", LATENCY_SCALE).alias("avg_latency_ms"),
         )
     )
@@ -240,7 +260,7 @@ def error_type_breakdown(calls: DataFrame) -> DataFrame:
         "n",
         "avg_latency_ms",
         F.sum("n").over(model).alias("model_calls"),
-        F.sum(F.when(F.col("error_type").isNotNull(), F.col("n"))).over(model).alias("model_failures"),
+        F.sum("failed").over(model).alias("model_failures"),
     ).where(F.col("error_type").isNotNull())
     return shares.select(
         "model",
@@ -286,11 +306,20 @@ def csat_rolling_7d_model(calls: DataFrame, days: int = 7) -> DataFrame:
 
 
 def missing_model_days(calls: DataFrame) -> DataFrame:
-    """Days without calls of a model between its first and last day of traffic."""
-    days = _with_model_and_time(calls).select("model", call_date("timestamp").alias("date")).distinct()
-    spans = days.groupBy("model").agg(F.min("date").alias("lo"), F.max("date").alias("hi"))
-    every_day = spans.select("model", F.explode(F.sequence("lo", "hi")).alias("date"))
-    return every_day.join(days, ["model", "date"], "left_anti")
+    """Days without calls of a model between its first and last day of traffic.
+
+    Each model's active days (at most one per calendar day) are gathered
+    into one row and compared with its full span, in a single pass.
+    """
+    days = (
+        _with_model_and_time(calls)
+        .groupBy("model")
+        .agg(F.collect_set(call_date("timestamp")).alias("active"))
+    )
+    span = days.select(
+        "model", "active", F.explode(F.sequence(F.array_min("active"), F.array_max("active"))).alias("date")
+    )
+    return span.where(~F.array_contains("active", F.col("date"))).select("model", "date")
 
 
 HOURLY_TRAFFIC_SQL = """
@@ -379,12 +408,12 @@ FROM g LEFT JOIN c USING (model, csat_score)
 
 ERROR_TYPE_BREAKDOWN_SQL = """
 WITH a AS (
-  SELECT model, error_type, count(*) AS n,
+  SELECT model, error_type, count(*) AS n, count(*) FILTER (WHERE is_success = 0) AS failed,
          sum(round(latency_ms * 10)::BIGINT)::DOUBLE / count(latency_ms) / 10.0 AS avg_latency_ms
   FROM inference_logs WHERE model IS NOT NULL GROUP BY 1, 2),
 s AS (
   SELECT *, sum(n) OVER (PARTITION BY model) AS model_calls,
-         sum(CASE WHEN error_type IS NOT NULL THEN n END) OVER (PARTITION BY model) AS model_failures
+         sum(failed) OVER (PARTITION BY model) AS model_failures
   FROM a)
 SELECT model, error_type, n::BIGINT AS failures, n::DOUBLE / model_calls * 100.0 AS pct_of_calls,
        n::DOUBLE / model_failures * 100.0 AS pct_of_failures, avg_latency_ms
