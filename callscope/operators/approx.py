@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callscope.functions.calendar import call_date
+from callscope.session import ensure_checkpoint_dir
 
 # Relative rank error of the percentile sketch is 1 / accuracy.
 PERCENTILE_ACCURACY = 1_000
@@ -96,10 +97,14 @@ def approx_heavy_hitters(
     capacity (error at most 0.001 N) that includes every account above
     ``share`` and excludes every account below ``share / 2``.
     """
+    # The summaries (at most capacity + 1 rows per task) are checkpointed to
+    # the shared folder: the total is read from them and the report is built
+    # from them without a second pass over the calls.
+    ensure_checkpoint_dir(calls.sparkSession)
     summaries = (
         calls.select("customer_id")
         .mapInPandas(_misra_gries(capacity), "customer_id long, count long")
-        .persist()
+        .checkpoint(eager=True)
     )
     total = summaries.where(F.col("customer_id").isNull()).agg(F.sum("count")).first()[0] or 0
     threshold = 0.75 * share * total

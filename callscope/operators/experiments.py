@@ -2,9 +2,9 @@
 
 Experiment windows are range conditions on dates. Rather than joining every
 call to every overlapping experiment of its model, calls are first reduced to
-one row per model and day, and each experiment is expanded to its (at most
-``duration_days``) days; the range join becomes an equi-join on
-(model, date) against a table bounded by models x days.
+one row per model and day, and each experiment is expanded to its
+``duration_days`` days; the range join becomes an equi-join on (model, date)
+against a table bounded by models x days.
 """
 
 from __future__ import annotations
@@ -13,13 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callscope.functions.calendar import call_date
-from callscope.functions.joins import bounded_broadcast
 from callscope.functions.numeric import COST_SCALE, LATENCY_SCALE, pct_change, scaled_units
 
-# Largest number of model-days broadcast to the expanded experiments.
-MAX_MODEL_DAYS = 200_000
-
-
 def _change_pct() -> F.Column:
     return pct_change("treatment_value", "baseline_value")
 
@@ -82,7 +77,10 @@ def model_day_totals(calls: DataFrame) -> DataFrame:
 def experiment_observed_metrics(experiments: DataFrame, calls: DataFrame) -> DataFrame:
     """Observed calls, latency, CSAT, cost and error rate of each experiment's
     model during its run."""
-    totals = bounded_broadcast(model_day_totals(calls), MAX_MODEL_DAYS)
+    # The totals hold one row per model and day. Their size is known only after
+    # the aggregation runs, so the join is left to adaptive execution, which
+    # broadcasts them from the measured shuffle size when they are small.
+    totals = model_day_totals(calls)
     per_experiment = (
         experiment_days(experiments, "experiment_id", "model")
         .join(totals, ["model", "date"])
