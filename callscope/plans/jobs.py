@@ -10,8 +10,6 @@ the same inputs; ``pipeline`` writes those tables once for a reporting run.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -28,7 +26,6 @@ from callscope.operators import (
     traffic,
 )
 from callscope.plans import pipeline
-from callscope.session import job_dir
 from callscope.sources import landing, schemas
 from callscope.sources.files import read_parquet
 from callscope.sources.tables import Sources
@@ -305,8 +302,7 @@ def late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _out(spark: SparkSession, job: str, source_dir: str) -> str:
-    key = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:10]
-    return job_dir(spark, job, key)
+    return pipeline.run_dir(spark, job, source_dir)
 
 
 def _landed_schema(schema: T.StructType) -> T.StructType:

@@ -127,7 +127,7 @@ def dashboard_datasets(spark: SparkSession, curated_root: str, output_root: str)
     return _counts(spark, rows, "dataset")
 
 
-def _run_dir(spark: SparkSession, job: str, source_dir: str) -> str:
+def run_dir(spark: SparkSession, job: str, source_dir: str) -> str:
     """A stable output folder per job and source under the shared folder."""
     key = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:10]
     return job_dir(spark, job, key)
@@ -135,18 +135,18 @@ def _run_dir(spark: SparkSession, job: str, source_dir: str) -> str:
 
 def curate_warehouse_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """ETL run over ``source_dir`` into the shared folder; row counts per table."""
-    return curate_warehouse(spark, source_dir, _run_dir(spark, "warehouse", source_dir))
+    return curate_warehouse(spark, source_dir, run_dir(spark, "warehouse", source_dir))
 
 
 def analysis_reports_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Curate ``source_dir``, then run the reports over the curated tables."""
-    curated = _run_dir(spark, "warehouse", source_dir)
+    curated = run_dir(spark, "warehouse", source_dir)
     curate_warehouse(spark, source_dir, curated)
-    return analysis_reports(spark, curated, _run_dir(spark, "reports", source_dir)).counts
+    return analysis_reports(spark, curated, run_dir(spark, "reports", source_dir)).counts
 
 
 def dashboard_datasets_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Curate ``source_dir``, then write the dashboard data sets."""
-    curated = _run_dir(spark, "warehouse", source_dir)
+    curated = run_dir(spark, "warehouse", source_dir)
     curate_warehouse(spark, source_dir, curated)
-    return dashboard_datasets(spark, curated, _run_dir(spark, "dashboard", source_dir))
+    return dashboard_datasets(spark, curated, run_dir(spark, "dashboard", source_dir))

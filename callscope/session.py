@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -70,7 +69,3 @@ def job_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
 
 def new_run_id() -> str:
     return uuid.uuid4().hex[:12]
-
-
-def is_local_path(path: str) -> bool:
-    return path.startswith("file:") or os.path.isabs(path)

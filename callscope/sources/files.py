@@ -15,6 +15,10 @@ from pyspark.sql import types as T
 from callscope.sources import schemas
 from callscope.sources.tables import conform
 
+# Timestamps in CSV: whole seconds, with an optional six-digit fraction so
+# arrival times keep their microseconds through a round trip.
+TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
+
 # CSV options shared by the readers and writers: a header line, an empty
 # field is null, double-quoted fields with doubled quotes inside.
 CSV_READ_OPTIONS = {
@@ -24,7 +28,7 @@ CSV_READ_OPTIONS = {
     "nullValue": "",
     "emptyValue": "",
     "mode": "FAILFAST",
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
+    "timestampNTZFormat": TIMESTAMP_FORMAT,
     "dateFormat": "yyyy-MM-dd",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -78,7 +82,9 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> int:
         .option("quote", '"')
         .option("escape", '"')
         .option("nullValue", "")
-        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .option("timestampNTZFormat", TIMESTAMP_FORMAT)
         .option("dateFormat", "yyyy-MM-dd")
         .csv(path)
     )
