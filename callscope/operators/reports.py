@@ -9,11 +9,18 @@ the trends weight days by their calls, and the correlation pairs daily means.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from callscope.functions.calendar import month_label, month_start
-from callscope.functions.numeric import exact_mean, exact_sum, numpy_round, pearson, weighted_mean
+from callscope.functions.numeric import (
+    exact_mean,
+    exact_sum,
+    numpy_round,
+    pct_change,
+    pearson,
+    weighted_mean,
+)
 from callscope.operators.marts import (
     CUSTOMER_USAGE_SQL,
     DAILY_MODEL_METRICS_SQL,
@@ -241,3 +248,67 @@ CSAT_BY_USECASE_SQL = _over(USECASE_PERFORMANCE_SQL, CSAT_BY_USECASE_BODY, "usec
 ERROR_RATE_HEATMAP_SQL = _over(DAILY_MODEL_METRICS_SQL, ERROR_RATE_HEATMAP_BODY)
 CSAT_TREND_BY_MODEL_SQL = _over(DAILY_MODEL_METRICS_SQL, CSAT_TREND_BY_MODEL_BODY)
 DAILY_VOLUME_SQL = _over(DAILY_MODEL_METRICS_SQL, DAILY_VOLUME_BODY)
+
+
+# Release monitoring ----------------------------------------------------------------
+
+# A day is flagged when its p95 latency is this much above the trailing mean
+# (percent) or its CSAT this much below it (points).
+P95_REGRESSION_PCT = 20.0
+CSAT_REGRESSION_POINTS = 0.2
+
+
+def model_regressions(
+    daily: DataFrame,
+    days: int = 7,
+    p95_pct: float = P95_REGRESSION_PCT,
+    csat_points: float = CSAT_REGRESSION_POINTS,
+) -> DataFrame:
+    """Per model and day: p95 latency and CSAT against their means over the
+    previous ``days`` calendar days, and whether the day regressed.
+
+    Days without a trailing day of data have null trailing values and are not
+    flagged. The window runs over one row per model and day.
+    """
+    w = Window.partitionBy("model").orderBy(F.unix_date("date")).rangeBetween(-days, -1)
+    trailing = daily.select(
+        "model",
+        "date",
+        "p95_latency_ms",
+        F.avg("p95_latency_ms").over(w).alias("trailing_p95_ms"),
+        "avg_csat",
+        F.avg("avg_csat").over(w).alias("trailing_csat"),
+    )
+    p95_change = pct_change("p95_latency_ms", "trailing_p95_ms")
+    csat_change = F.col("avg_csat") - F.col("trailing_csat")
+    flagged = F.coalesce(p95_change > p95_pct, F.lit(False)) | F.coalesce(
+        csat_change < -csat_points, F.lit(False)
+    )
+    return trailing.select(
+        "model",
+        "date",
+        "p95_latency_ms",
+        "trailing_p95_ms",
+        p95_change.alias("p95_change_pct"),
+        "avg_csat",
+        "trailing_csat",
+        csat_change.alias("csat_change"),
+        flagged.alias("regressed"),
+    )
+
+
+MODEL_REGRESSIONS_SQL = _over(
+    DAILY_MODEL_METRICS_SQL,
+    """
+SELECT model, date, p95_latency_ms, trailing_p95_ms,
+       CASE WHEN trailing_p95_ms <> 0 THEN (p95_latency_ms - trailing_p95_ms) / trailing_p95_ms * 100.0 END
+         AS p95_change_pct,
+       avg_csat, trailing_csat, avg_csat - trailing_csat AS csat_change,
+       coalesce((p95_latency_ms - trailing_p95_ms) / nullif(trailing_p95_ms, 0) * 100.0 > 20.0, false)
+         OR coalesce(avg_csat - trailing_csat < -0.2, false) AS regressed
+FROM (
+  SELECT *, avg(p95_latency_ms) OVER w AS trailing_p95_ms, avg(avg_csat) OVER w AS trailing_csat
+  FROM daily
+  WINDOW w AS (PARTITION BY model ORDER BY date RANGE BETWEEN INTERVAL 7 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING))
+""",
+)

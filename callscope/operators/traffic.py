@@ -455,3 +455,43 @@ FROM w WHERE n = 28 AND trailing_sd <> 0 AND abs((calls - trailing_mean) / trail
 """
 
 VOLUME_ANOMALIES_SQL = f"WITH daily AS ({DAILY_MODEL_METRICS_SQL}),\n{VOLUME_ANOMALIES_BODY}"
+
+
+def cost_per_successful_call(calls: DataFrame) -> DataFrame:
+    """Unit economics per model and month: spend per successful call and per
+    thousand tokens (failed calls are billed too, so failures raise the cost
+    of each success)."""
+    agg = (
+        _with_model_and_time(calls)
+        .groupBy(month_start(call_date("timestamp")).alias("month"), "model")
+        .agg(
+            F.count(F.lit(1)).alias("calls"),
+            F.sum("is_success").cast("long").alias("successful_calls"),
+            F.sum("total_tokens").cast("long").alias("tokens"),
+            exact_sum("cost_usd", COST_SCALE).alias("spend_usd"),
+        )
+    )
+    return agg.select(
+        "month",
+        "model",
+        "calls",
+        "successful_calls",
+        "tokens",
+        "spend_usd",
+        F.try_divide(F.col("spend_usd"), F.col("successful_calls").cast("double")).alias("cost_per_success_usd"),
+        (F.try_divide(F.col("spend_usd"), F.col("tokens").cast("double")) * F.lit(1000.0)).alias(
+            "cost_per_1k_tokens_usd"
+        ),
+    )
+
+
+COST_PER_SUCCESSFUL_CALL_SQL = """
+WITH a AS (
+  SELECT date_trunc('month', CAST("timestamp" AS DATE))::DATE AS month, model, count(*)::BIGINT AS calls,
+         sum(is_success)::BIGINT AS successful_calls, sum(total_tokens)::BIGINT AS tokens,
+         coalesce(sum(round(cost_usd * 1e6)::BIGINT)::DOUBLE / 1e6, 0) AS spend_usd
+  FROM inference_logs WHERE model IS NOT NULL AND "timestamp" IS NOT NULL GROUP BY 1, 2)
+SELECT *, CASE WHEN successful_calls <> 0 THEN spend_usd / successful_calls END AS cost_per_success_usd,
+       CASE WHEN tokens <> 0 THEN spend_usd / tokens * 1000.0 END AS cost_per_1k_tokens_usd
+FROM a
+"""

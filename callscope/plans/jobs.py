@@ -384,3 +384,14 @@ def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def volume_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     return learning.volume_forecast(Sources(spark, source_dir).calls)
+
+
+# Monitoring and unit economics -------------------------------------------------------
+
+
+def model_regressions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.model_regressions(_daily(spark, source_dir))
+
+
+def cost_per_successful_call(spark: SparkSession, source_dir: str) -> DataFrame:
+    return traffic.cost_per_successful_call(Sources(spark, source_dir).calls)
