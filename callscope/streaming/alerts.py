@@ -9,13 +9,14 @@ seen, and it is then emitted once if its error rate is above the limit.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from callscope.streaming.source import PartialStore, path_exists, run_sink
+from callscope.streaming.source import VersionedState, path_exists, run_sink
 
 WINDOW = "10 minutes"
 GRACE = "1 hour"
@@ -95,21 +96,29 @@ def _close(col: str = "window_start") -> F.Column:
     return F.col(col) + F.expr(f"INTERVAL {WINDOW}") + F.expr(f"INTERVAL {GRACE}")
 
 
-def _emit(spark: SparkSession, paths: AlertPaths, store: PartialStore, lo, hi, tag: int) -> None:
+def _state(spark: SparkSession, paths: AlertPaths) -> VersionedState:
+    return VersionedState(spark, paths.partials, WINDOW_PARTIALS, "day", ["calls", "failed_calls"])
+
+
+def _emit(spark: SparkSession, paths: AlertPaths, state: VersionedState, lo, hi, tag: int) -> None:
     """Emit the windows whose close falls in ``[lo, hi)`` (``lo`` None: no lower
-    bound, ``hi`` None: no upper bound) under ``batch_id=tag``."""
-    parts = spark.read.schema(
-        T.StructType(list(WINDOW_PARTIALS.fields) + [T.StructField("batch_id", T.LongType())])
-    ).option("basePath", paths.partials).parquet(paths.partials)
+    bound, ``hi`` None: no upper bound) under ``batch_id=tag``.
+
+    Only the days that can hold such windows are read: a window closes 70
+    minutes after it starts, so its day is at most one day before ``lo``.
+    """
+    first = None if lo is None else (lo - dt.timedelta(days=1)).date()
+    last = None if hi is None else hi.date()
+    days = [
+        d for d in (dt.date.fromisoformat(k) for k in state.keys())
+        if (first is None or d >= first) and (last is None or d <= last)
+    ]
     cond = F.lit(True)
     if lo is not None:
-        cond = cond & (_close() >= _ntz(lo)) & (F.col("day") >= F.date_sub(F.to_date(_ntz(lo)), 1))
+        cond = cond & (_close() >= _ntz(lo))
     if hi is not None:
-        cond = cond & (_close() < _ntz(hi)) & (F.col("day") <= F.to_date(_ntz(hi)))
-    counts = parts.where(cond).groupBy("model", "window_start").agg(
-        F.sum("calls").cast("long").alias("calls"),
-        F.sum("failed_calls").cast("long").alias("failed_calls"),
-    )
+        cond = cond & (_close() < _ntz(hi))
+    counts = state.latest(days).where(cond).select("model", "window_start", "calls", "failed_calls")
     (
         alerts_from_counts(counts)
         .withColumn("batch_id", F.lit(tag).cast("long"))
@@ -123,12 +132,12 @@ def _emit(spark: SparkSession, paths: AlertPaths, store: PartialStore, lo, hi, t
 def streaming_error_alerts(spark: SparkSession, stream: DataFrame, root: str, available_now: bool = True):
     """Emit each alerting (model, window) once into ``<root>/alerts``."""
     paths = AlertPaths(root)
-    store = PartialStore(spark, paths.partials, WINDOW_PARTIALS, "day")
+    state = _state(spark, paths)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         counts = window_counts(batch).withColumn("day", F.to_date("window_start"))
-        store.write(counts, batch_id)
+        state.merge(counts, batch_id)
         batch_max = batch.agg(F.max("received_at")).first()[0]
         spark.createDataFrame([(batch_max, batch_id)], PROGRESS).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
@@ -137,7 +146,7 @@ def streaming_error_alerts(spark: SparkSession, stream: DataFrame, root: str, av
         before = seen.where(F.col("batch_id") < batch_id).agg(F.max("max_received")).first()[0]
         now = seen.where(F.col("batch_id") <= batch_id).agg(F.max("max_received")).first()[0]
         if now is not None and (before is None or now > before):
-            _emit(spark, paths, store, before, now, batch_id)
+            _emit(spark, paths, state, before, now, batch_id)
         batch.unpersist()
 
     return run_sink(stream, handle, paths.checkpoint, available_now)
@@ -149,8 +158,7 @@ def flush_open_windows(spark: SparkSession, root: str) -> None:
     if not path_exists(spark, paths.progress):
         return
     last = spark.read.schema(PROGRESS).parquet(paths.progress).agg(F.max("max_received")).first()[0]
-    store = PartialStore(spark, paths.partials, WINDOW_PARTIALS, "day")
-    _emit(spark, paths, store, last, None, -1)
+    _emit(spark, paths, _state(spark, paths), last, None, -1)
 
 
 def read_alerts(spark: SparkSession, root: str) -> DataFrame:
