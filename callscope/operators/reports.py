@@ -165,7 +165,7 @@ def daily_volume(daily: DataFrame) -> DataFrame:
     return daily.groupBy("date").agg(F.sum("total_calls").cast("long").alias("total_calls"))
 
 
-# Reference SQL. Each report reads the curated table built by the SQL of its mart.
+# DuckDB SQL stating each report. Each reads the curated table built by the SQL of its mart.
 def _over(mart_sql: str, body: str, name: str = "daily") -> str:
     return f"WITH {name} AS ({mart_sql})\n{body}"
 
