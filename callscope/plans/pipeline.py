@@ -150,3 +150,31 @@ def dashboard_datasets_job(spark: SparkSession, source_dir: str) -> DataFrame:
     curated = run_dir(spark, "warehouse", source_dir)
     curate_warehouse(spark, source_dir, curated)
     return dashboard_datasets(spark, curated, run_dir(spark, "dashboard", source_dir))
+
+
+def _count(sql: str) -> str:
+    return f"(SELECT count(*) FROM ({sql}))::BIGINT"
+
+
+CURATE_WAREHOUSE_SQL = f"""
+SELECT 'fact_daily_model_metrics' AS table_name, {_count(marts.DAILY_MODEL_METRICS_SQL)} AS row_count
+UNION ALL SELECT 'dim_customer_usage', {_count(marts.CUSTOMER_USAGE_SQL)}
+UNION ALL SELECT 'fact_usecase_performance', {_count(marts.USECASE_PERFORMANCE_SQL)}
+UNION ALL SELECT 'dim_model_experiments', {_count(marts.PUBLISH_EXPERIMENTS_SQL)}
+"""
+
+ANALYSIS_REPORTS_SQL = f"""
+SELECT 'model_leaderboard' AS output_name, {_count(reports.MODEL_LEADERBOARD_SQL)} AS row_count
+UNION ALL SELECT 'csat_trend', {_count(reports.CSAT_TREND_SQL)}
+UNION ALL SELECT 'csat_by_usecase', {_count(reports.CSAT_BY_USECASE_SQL)}
+UNION ALL SELECT 'error_rate_heatmap', {_count(reports.ERROR_RATE_HEATMAP_SQL)}
+UNION ALL SELECT 'csat_intervention_simulation', {_count(interventions.CSAT_WHATIF_SQL)}
+"""
+
+DASHBOARD_DATASETS_SQL = f"""
+SELECT 'leaderboard' AS dataset, {_count(reports.MODEL_LEADERBOARD_SQL)} AS row_count
+UNION ALL SELECT 'csat_by_month_model', {_count(reports.CSAT_TREND_BY_MODEL_SQL)}
+UNION ALL SELECT 'usecase_csat', {_count(reports.CSAT_BY_USECASE_SQL)}
+UNION ALL SELECT 'csat_distribution', {_count(interventions.CSAT_DISTRIBUTION_SQL)}
+UNION ALL SELECT 'daily_volume', {_count(reports.DAILY_VOLUME_SQL)}
+"""

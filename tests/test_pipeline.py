@@ -83,3 +83,20 @@ def test_validation_split(spark, duck_by_dir, folder):
     got = jobs.validate_calls(spark, root)
     expected = duck_by_dir(root).execute(quality.VALIDATE_CALLS_SQL).fetchall()
     assert_same_rows([tuple(r) for r in got.collect()], expected)
+
+
+@pytest.mark.parametrize(
+    "job,sql",
+    [
+        (jobs.curate_warehouse, pipeline.CURATE_WAREHOUSE_SQL),
+        (jobs.analysis_reports, pipeline.ANALYSIS_REPORTS_SQL),
+        (jobs.dashboard_datasets, pipeline.DASHBOARD_DATASETS_SQL),
+    ],
+    ids=["curate_warehouse", "analysis_reports", "dashboard_datasets"],
+)
+def test_run_counts_match_duckdb(spark, duck_by_dir, job, sql):
+    root = data_dir("odd")
+    got = job(spark, root)
+    expected = duck_by_dir(root).execute(sql)
+    assert got.columns == [d[0] for d in expected.description]
+    assert_same_rows([tuple(r) for r in got.collect()], expected.fetchall())
