@@ -32,21 +32,17 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder, as named by ``spark.checkpoint.dir``.
 
     Job outputs without an explicit location and lineage cuts go under it.
-    On a local master with the setting unset, a fresh local folder is taken
-    and recorded in the session; on a cluster the setting is required.
+    When the setting is unset, a checkpoint folder set on the context is
+    used; failing that, on a local master a fresh local folder is taken and
+    set as the checkpoint folder, while on a cluster the setting is required.
     """
-    current = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise RuntimeError(
-            f"set {CHECKPOINT_CONF} to a folder every executor can reach"
-        )
-    folder = tempfile.mkdtemp(prefix="callscope-")
-    spark.conf.set(CHECKPOINT_CONF, folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    configured = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
+    if configured:
+        return configured.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder every executor can reach")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="callscope-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
