@@ -191,3 +191,67 @@ def write_parsed(parsed: DataFrame, out_dir: str) -> dict[str, str]:
     status = F.when(F.col("reason").isNull(), "valid").otherwise("quarantine")
     parsed.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(out_dir)
     return {"valid": f"{out_dir}/status=valid", "quarantine": f"{out_dir}/status=quarantine"}
+
+
+def _sql_fields(prefix: str, header: str) -> str:
+    """DuckDB steps splitting landed lines into fields, as ``split_lines`` does."""
+    return f"""
+l AS (
+  SELECT file_name, line_no, line, regexp_replace(line, '\\r$', '') AS text FROM csv_drops
+  WHERE starts_with(file_name, '{prefix}')),
+k AS (SELECT * FROM l WHERE text <> '' AND text <> '{header}'),
+r AS (SELECT *, regexp_extract_all(',' || text, ',("(?:[^"]|"")*"|[^,"]*)', 1) AS raw FROM k),
+f AS (
+  SELECT file_name, line_no, array_to_string(raw, ',') = text AS well_formed, len(raw) AS n,
+         list_transform(raw, lambda x: CASE WHEN starts_with(x, '"') THEN replace(x[2:-2], '""', '"') ELSE x END)
+           AS fields
+  FROM r)"""
+
+
+def _sql_int(i: int, type_name: str = "BIGINT") -> str:
+    v = f"nullif(fields[{i}], '')"
+    return f"CASE WHEN regexp_full_match({v}, '[+-]?[0-9]+') THEN TRY_CAST({v} AS {type_name}) END"
+
+
+def _sql_dec(i: int) -> str:
+    v = f"nullif(fields[{i}], '')"
+    return (
+        f"CASE WHEN regexp_full_match({v}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+        f"THEN TRY_CAST({v} AS DOUBLE) END"
+    )
+
+
+def _sql_ok(i: int, typed: str) -> str:
+    return f"(nullif(fields[{i}], '') IS NULL OR ({typed}) IS NOT NULL)"
+
+
+INGEST_CALL_CSV_SQL = f"""
+WITH {_sql_fields(CALL_PREFIX, header_of(schemas.CALL_CSV))}
+SELECT file_name, line_no, nullif(fields[1], '') AS log_id,
+       CASE WHEN regexp_full_match(fields[2], '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+            THEN TRY_CAST(fields[2] AS TIMESTAMP) END AS "timestamp",
+       {_sql_int(3)} AS customer_id, nullif(fields[4], '') AS model, nullif(fields[5], '') AS use_case,
+       {_sql_int(6)} AS input_tokens, {_sql_int(7)} AS output_tokens, {_sql_int(8)} AS total_tokens,
+       {_sql_dec(9)} AS latency_ms, {_sql_dec(10)} AS cost_usd, nullif(fields[11], '') AS error_type,
+       {_sql_int(12)} AS csat_score, {_sql_int(13, "INTEGER")} AS is_success
+FROM f
+WHERE well_formed AND n = 13 AND nullif(fields[1], '') IS NOT NULL
+  AND regexp_full_match(fields[2], '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+  AND TRY_CAST(fields[2] AS TIMESTAMP) IS NOT NULL
+  AND {_sql_ok(3, _sql_int(3))} AND {_sql_ok(6, _sql_int(6))} AND {_sql_ok(7, _sql_int(7))}
+  AND {_sql_ok(8, _sql_int(8))} AND {_sql_ok(12, _sql_int(12))} AND {_sql_ok(13, _sql_int(13, "INTEGER"))}
+  AND {_sql_ok(9, _sql_dec(9))} AND {_sql_ok(10, _sql_dec(10))}
+  AND coalesce({_sql_dec(9)} >= 0, true)
+"""
+
+INGEST_PROFILE_CSV_SQL = f"""
+WITH {_sql_fields(PROFILE_PREFIX, header_of(schemas.CUSTOMER_PROFILES))}
+SELECT file_name, line_no, {_sql_int(1)} AS customer_id, nullif(fields[2], '') AS company,
+       nullif(fields[3], '') AS industry, nullif(fields[4], '') AS plan,
+       TRY_CAST(fields[5] AS DATE) AS signup_date, nullif(fields[6], '') AS region,
+       {_sql_dec(7)} AS monthly_budget_usd, CAST(fields[8] AS INTEGER) AS is_churned
+FROM f
+WHERE well_formed AND n = 8 AND ({_sql_int(1)}) IS NOT NULL
+  AND regexp_full_match(fields[5], '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND TRY_CAST(fields[5] AS DATE) IS NOT NULL
+  AND {_sql_ok(7, _sql_dec(7))} AND fields[8] IN ('0', '1')
+"""

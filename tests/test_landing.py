@@ -203,3 +203,17 @@ def test_odd_lines(spark):
         6: "wrong_field_count",
         7: "missing_log_id",
     }
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize(
+    "job,sql",
+    [(jobs.ingest_call_csv, landing.INGEST_CALL_CSV_SQL), (jobs.ingest_profile_csv, landing.INGEST_PROFILE_CSV_SQL)],
+    ids=["calls", "profiles"],
+)
+def test_ingestion_matches_duckdb(spark, duck_by_dir, folder, job, sql):
+    root = data_dir(folder)
+    got = job(spark, root)
+    expected = duck_by_dir(root).execute(sql)
+    assert got.columns == [d[0] for d in expected.description]
+    assert_same_rows([tuple(r) for r in got.collect()], expected.fetchall())
