@@ -9,7 +9,6 @@ reports and are counted by reading them back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from callscope.sources import schemas

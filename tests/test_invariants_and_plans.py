@@ -9,7 +9,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from callscope.operators import customers, marts, reports, traffic
+from callscope.operators import customers, marts, traffic
 from callscope.plans import jobs
 from callscope.sources.tables import Sources
 from tests.conftest import assert_same_rows, data_dir

@@ -34,6 +34,10 @@ def _dec(v):
     return (float(v), True) if DEC.fullmatch(v) else (None, False)
 
 
+def _or_null(v):
+    return v if v != "" else None
+
+
 def _fields(text):
     """Fields of a CSV line, or None when the quoting is malformed."""
     out, i, n = [], 0, len(text)
@@ -96,10 +100,9 @@ def brute_calls(lines):
             continue
         if decs[0][0] is not None and decs[0][0] < 0:
             continue
-        text_or_null = lambda v: v if v != "" else None
         valid.append((
-            f, no, log_id, ts, ints[0][0], text_or_null(fs[3]), text_or_null(fs[4]),
-            ints[1][0], ints[2][0], ints[3][0], decs[0][0], decs[1][0], text_or_null(fs[10]),
+            f, no, log_id, ts, ints[0][0], _or_null(fs[3]), _or_null(fs[4]),
+            ints[1][0], ints[2][0], ints[3][0], decs[0][0], decs[1][0], _or_null(fs[10]),
             ints[4][0], flag[0],
         ))
     return valid
@@ -126,8 +129,10 @@ def brute_profiles(lines):
         budget, ok = _dec(fs[6])
         if not ok or fs[7] not in ("0", "1"):
             continue
-        t = lambda v: v if v != "" else None
-        valid.append((f, no, cid, t(fs[1]), t(fs[2]), t(fs[3]), signup, t(fs[5]), budget, int(fs[7])))
+        valid.append((
+            f, no, cid, _or_null(fs[1]), _or_null(fs[2]), _or_null(fs[3]), signup, _or_null(fs[5]),
+            budget, int(fs[7]),
+        ))
     return valid
 
 
