@@ -97,7 +97,12 @@ def usage_aggregates(calls: DataFrame) -> DataFrame:
 
 
 def distinct_profiles(profiles: DataFrame) -> DataFrame:
-    """One row per account: repeated profile rows are identical copies."""
+    """One row per account: repeated profile rows are identical copies.
+
+    Deduplicating on the account id shuffles the profiles by that id, which
+    is the partitioning the joins to per-account usage need, so they add no
+    further exchange.
+    """
     return profiles.dropDuplicates(["customer_id"])
 
 

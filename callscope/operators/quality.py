@@ -28,14 +28,12 @@ def arrival_delay_micros() -> F.Column:
 def dedupe_calls(calls: DataFrame) -> DataFrame:
     """One row per call id with the number of delivered copies.
 
-    Copies of a call are identical, so any one of them is the call; taking one
-    whole row keeps the columns of a single copy together.
+    Copies of a call are identical rows, so grouping by every column yields
+    one row per call id. Grouping on whole rows keeps the aggregation
+    hash-based, and copies delivered to the same task are merged before the
+    shuffle.
     """
-    rest = [c for c in CALL_COLUMNS if c != "log_id"]
-    one = calls.groupBy("log_id").agg(
-        F.any_value(F.struct(*rest)).alias("row"), F.count(F.lit(1)).alias("copies")
-    )
-    return one.select("log_id", *[F.col(f"row.{c}").alias(c) for c in rest], "copies")
+    return calls.groupBy(*CALL_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
 
 
 # Validation rules in the order they are checked; a call gets the first that fails.
