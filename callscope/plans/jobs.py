@@ -27,7 +27,7 @@ from callscope.operators import (
 )
 from callscope.plans import pipeline
 from callscope.sources import landing, schemas
-from callscope.sources.files import read_parquet
+from callscope.sources.files import read_parquet_or_empty
 from callscope.sources.tables import Sources
 
 
@@ -327,7 +327,7 @@ def ingest_call_csv(spark: SparkSession, source_dir: str) -> DataFrame:
     and return the typed calls."""
     out = _out(spark, "landed_calls", source_dir)
     landing.write_parsed(landing.parse_call_lines(Sources(spark, source_dir).csv_drops), out)
-    return read_parquet(spark, f"{out}/status=valid", _landed_schema(schemas.CALL_CSV))
+    return read_parquet_or_empty(spark, f"{out}/status=valid", _landed_schema(schemas.CALL_CSV))
 
 
 def ingest_profile_csv(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -335,7 +335,7 @@ def ingest_profile_csv(spark: SparkSession, source_dir: str) -> DataFrame:
     quarantine, and return the typed profiles."""
     out = _out(spark, "landed_profiles", source_dir)
     landing.write_parsed(landing.parse_profile_lines(Sources(spark, source_dir).csv_drops), out)
-    return read_parquet(spark, f"{out}/status=valid", _landed_schema(schemas.CUSTOMER_PROFILES))
+    return read_parquet_or_empty(spark, f"{out}/status=valid", _landed_schema(schemas.CUSTOMER_PROFILES))
 
 
 def curate_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:

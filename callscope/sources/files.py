@@ -88,3 +88,19 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> int:
         .csv(path)
     )
     return df.sparkSession.read.option("header", "true").csv(path).count()
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS or object store)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
+
+
+def read_parquet_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The Parquet table at ``path``, or an empty table of ``schema`` when a
+    partitioned write produced no folder there."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return read_parquet(spark, path, schema)

@@ -5,12 +5,14 @@ from __future__ import annotations
 import csv
 import datetime as dt
 import re
+import tempfile
 
 import duckdb
 import pytest
 
 from callscope.plans import jobs
 from callscope.sources import landing, schemas
+from callscope.sources.files import read_parquet_or_empty
 from tests.conftest import assert_same_rows, data_dir
 
 CALL_HEADER = landing.header_of(schemas.CALL_CSV)
@@ -222,3 +224,16 @@ def test_ingestion_matches_duckdb(spark, duck_by_dir, folder, job, sql):
     expected = duck_by_dir(root).execute(sql)
     assert got.columns == [d[0] for d in expected.description]
     assert_same_rows([tuple(r) for r in got.collect()], expected.fetchall())
+
+
+def test_no_valid_lines_gives_an_empty_table(spark):
+    # Invented drop holding only a header and a broken line.
+    drops = spark.createDataFrame(
+        [("landing/inference_logs/x.csv", 1, CALL_HEADER), ("landing/inference_logs/x.csv", 2, "broken")],
+        "file_name string, line_no long, line string",
+    )
+    folder = tempfile.mkdtemp(prefix="callscope-landing-")
+    landing.write_parsed(landing.parse_call_lines(drops), folder)
+    empty = read_parquet_or_empty(spark, f"{folder}/status=valid", schemas.CALL_CSV)
+    assert empty.count() == 0
+    assert spark.read.parquet(f"{folder}/status=quarantine").first().reason == "wrong_field_count"
