@@ -8,7 +8,7 @@ import os
 import tempfile
 
 from callscope.sources import files, schemas
-from callscope.sources.tables import Sources
+from callscope.sources.tables import Sources, read_table
 from tests import helpers as h
 from tests.conftest import assert_same_rows, data_dir
 
@@ -58,3 +58,11 @@ def test_experiment_csv_round_trip(spark):
     files.write_csv(exps, f"{folder}/exp")
     back = files.read_experiments_csv(spark, f"{folder}/exp")
     assert_same_rows([tuple(r) for r in back.collect()], [tuple(r) for r in exps.collect()])
+
+
+def test_nan_reads_as_null(spark):
+    folder = tempfile.mkdtemp(prefix="callscope-files-")
+    raw = h.calls(spark, {"latency_ms": float("nan")}, {"latency_ms": 12.5})
+    raw.write.parquet(f"{folder}/inference_logs.parquet")
+    got = sorted((r.latency_ms is None, r.latency_ms) for r in read_table(spark, folder, "inference_logs").collect())
+    assert got == [(False, 12.5), (True, None)]
