@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from callscope.functions import buckets, numeric
-from callscope.operators import enrich, interventions, marts, reports
+from callscope.operators import enrich, interventions, marts, reports, traffic
 from tests import helpers as h
 
 D = dt.date
@@ -179,3 +179,20 @@ def test_outreach_window_covers_seven_calendar_days(spark):
     later = h.calls(spark, {"timestamp": T(2024, 1, 1, 9), "csat_score": 1}, {"timestamp": T(2024, 1, 8, 9), "csat_score": 4})
     rows = {r.date: r for r in interventions.outreach_flags(later).collect()}
     assert D(2024, 1, 8) not in rows and D(2024, 1, 1) in rows
+
+
+def test_volume_anomalies_fill_gaps_and_flag_spikes(spark):
+    start = D(2024, 1, 1)
+    rows = [(start + dt.timedelta(days=i), 100 + (i % 2)) for i in range(30)]
+    rows[10] = (rows[10][0], None)  # a day without calls: counts as 0
+    rows.append((start + dt.timedelta(days=30), 1000))
+    volume = spark.createDataFrame(
+        [(d, n) for d, n in rows if n is not None], "date date, total_calls long"
+    )
+    got = {r.date: r for r in traffic.volume_anomalies(volume).collect()}
+    spike = start + dt.timedelta(days=30)
+    assert set(got) == {spike}
+    window = [0 if i == 10 else 100 + (i % 2) for i in range(2, 30)]
+    assert got[spike].trailing_mean == pytest.approx(sum(window) / 28)
+    flat = spark.createDataFrame([(start + dt.timedelta(days=i), 50) for i in range(40)], "date date, total_calls long")
+    assert traffic.volume_anomalies(flat).count() == 0
