@@ -108,3 +108,10 @@ def test_call_log_read_once_and_no_python(spark, name):
     plan = plan_of(getattr(jobs, name)(spark, data_dir("sf0.01")))
     assert len(re.findall(r"FileScan parquet [^\n]*inference_logs", plan)) == 1
     assert not re.search(r"BatchEvalPython|ArrowEvalPython|MapInPandas|FlatMapGroupsInPandas", plan)
+
+
+def test_model_switches_do_not_depend_on_run_length(spark):
+    calls = Sources(spark, data_dir("odd")).calls
+    base = rows(customers.customer_model_switches(calls))
+    for unit in ("second", "hour", "day"):
+        assert rows(customers.customer_model_switches(calls, run_unit=unit)) == base
