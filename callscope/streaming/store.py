@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from callscope.functions.calendar import call_date
 from callscope.sources import schemas
 from callscope.streaming.source import path_exists, run_sink
 
 STORE_COLUMNS = [f.name for f in schemas.INFERENCE_LOGS.fields] + ["call_date"]
+STORE_SCHEMA = T.StructType(list(schemas.INFERENCE_LOGS.fields) + [T.StructField("call_date", T.DateType())])
+# Folder name Spark gives the partition of calls without a timestamp.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def new_calls(batch: DataFrame, store: DataFrame | None) -> DataFrame:
@@ -33,17 +36,23 @@ def append_call_store(spark: SparkSession, stream: DataFrame, store_path: str, c
     and appends nothing.
     """
 
+    def stored_ids(dates: list) -> DataFrame | None:
+        """Call ids already stored under the given call dates; only their
+        folders are listed and read."""
+        folders = []
+        for d in dates:
+            name = NULL_PARTITION if d is None else str(d)
+            folder = f"{store_path}/call_date={name}"
+            if path_exists(spark, folder):
+                folders.append(folder)
+        if not folders:
+            return None
+        return spark.read.schema(STORE_SCHEMA).option("basePath", store_path).parquet(*folders)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         dates = [r[0] for r in batch.select(call_date("timestamp")).distinct().collect()]
-        stored = None
-        if path_exists(spark, store_path):
-            known = [d for d in dates if d is not None]
-            cond = F.col("call_date").isin(known) if known else F.lit(False)
-            if None in dates:
-                cond = cond | F.col("call_date").isNull()
-            stored = spark.read.parquet(store_path).where(cond)
-        new_calls(batch, stored).write.mode("append").partitionBy("call_date").parquet(store_path)
+        new_calls(batch, stored_ids(dates)).write.mode("append").partitionBy("call_date").parquet(store_path)
         batch.unpersist()
 
     return run_sink(stream, handle, checkpoint, available_now)
