@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from callscope.functions import numeric
+from callscope.functions.joins import bounded_broadcast
 
 
 def test_rounding_matches_numpy(spark):
@@ -49,3 +50,13 @@ def test_weighted_mean_and_pearson(spark):
     assert spark.createDataFrame([(1.0, 0.0)], "a double, b double").select(
         numeric.pct_change("a", "b")
     ).first()[0] is None
+
+
+def test_bounded_broadcast_checks_the_size(spark):
+    big = spark.range(1000).withColumnRenamed("id", "k")
+    small = spark.range(10).withColumnRenamed("id", "k")
+    within = big.join(bounded_broadcast(small, max_rows=10), "k")
+    beyond = big.join(bounded_broadcast(small, max_rows=9), "k")
+    assert "ResolvedHint (strategy=broadcast)" in within._jdf.queryExecution().analyzed().toString()
+    assert "ResolvedHint" not in beyond._jdf.queryExecution().analyzed().toString()
+    assert within.count() == beyond.count() == 10
