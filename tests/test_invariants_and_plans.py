@@ -115,3 +115,9 @@ def test_model_switches_do_not_depend_on_run_length(spark):
     base = rows(customers.customer_model_switches(calls))
     for unit in ("second", "hour", "day"):
         assert rows(customers.customer_model_switches(calls, run_unit=unit)) == base
+
+
+def test_pricing_broadcasts_the_rate_card(spark):
+    plan = plan_of(jobs.price_calls(spark, data_dir("sf0.01")), run=False)
+    assert "BroadcastHashJoin" in plan
+    assert "Exchange hashpartitioning" not in plan
