@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callscope.llm import fingerprints, near_dedup, quality, toxicity
+from callscope.llm import decontamination, fingerprints, licenses, merge_dropout, near_dedup, quality, toxicity
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -40,3 +40,18 @@ def document_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Documents grouped by a similarity of 0.8 or more over their two-word shingles."""
     return near_dedup.near_components(_table(spark, source_dir, "documents"), words=2)
+
+
+def license_scan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """License labels of every document, with the places of plainly named licenses."""
+    return licenses.scan_licenses(_table(spark, source_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Benchmark items found in documents, copied or edited, with the passage that holds them."""
+    return decontamination.find_leaks(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))
+
+
+def encoded_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document as vocabulary pieces, segmented with merge-dropout."""
+    return merge_dropout.encode(_table(spark, source_dir, "documents"), merge_dropout.load_vocabulary())

@@ -15,8 +15,10 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -
     sent to every task, so the documents are read once and never shuffled.
     """
     known = labels.select("doc_id", F.col(label).cast("int").alias("label")).where("doc_id is not null and label is not null").dropDuplicates(["doc_id"])
-    order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
-    taken = known.withColumn("place", F.row_number().over(order)).where(F.col("place") <= rows).drop("place")
     totals = known.groupBy("label").agg((F.count("*") / F.least(F.count("*"), F.lit(rows))).alias("weight"))
-    sample = taken.join(F.broadcast(totals), "label")
+    # Thinned out to little more than the rows wanted, before those of a label come together.
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40))
+    thin = known.join(F.broadcast(totals), "label").withColumn("place", place).where(F.col("place") * F.col("weight") <= 1.5 * (1 << 40))
+    order = Window.partitionBy("label").orderBy("place", "doc_id")
+    sample = thin.withColumn("place", F.row_number().over(order)).where(F.col("place") <= rows).drop("place")
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(sample), "doc_id")

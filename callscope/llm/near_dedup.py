@@ -137,6 +137,8 @@ def _differences(pairs: DataFrame, words: int, percent: int) -> DataFrame:
 
 def _outlier_links(key, table: pa.Table, percent: int) -> pa.Table:
     """Links of a pivot's outliers with its other documents, from their differences to the pivot."""
+    # Documents linked with the pivot come first, so that one of them begins their group.
+    table = table.sort_by([("linked", "descending"), ("doc_id", "ascending")])
     ids, linked = table["doc_id"].to_numpy(), table["linked"].to_numpy()
     n_pivot = table["n_pivot"][0].as_py()
     sets = {}
@@ -155,16 +157,17 @@ def _outlier_links(key, table: pa.Table, percent: int) -> pa.Table:
         total = np.cumsum(hit)
         return total[bounds[1:]] - total[bounds[:-1]]
 
-    a, b = [], []
+    # Documents linked with the pivot are one group already; outliers join groups as they are compared.
+    group = np.where(linked, 0, np.arange(1, len(ids) + 1))
     for i in np.flatnonzero(~linked):
         both = n_pivot - (sets["removed"][3][i] + sets["removed"][3] - common("removed", i)) + common("added", i)
-        near = np.flatnonzero(100 * both >= percent * (size + size[i] - both))
-        # One link to the documents linked with the pivot is as good as all of them.
-        joined = near[linked[near]][:1]
-        near = np.append(near[~linked[near] & (near > i)], joined)
-        a.append(np.full(len(near), ids[i]))
-        b.append(ids[near])
-    return pa.table({"a": np.concatenate(a).astype(np.int64), "b": np.concatenate(b).astype(np.int64)})
+        near = np.unique(group[100 * both >= percent * (size + size[i] - both)])
+        if len(near) > 1:
+            group[np.isin(group, near)] = near[0]
+    # A group's links lead from its first document to each outlier in it.
+    _, first, place = np.unique(group, return_index=True, return_inverse=True)
+    new = ~linked & (first[place] != np.arange(len(ids)))
+    return pa.table({"a": ids[first[place]][new], "b": ids[new]})
 
 
 def linked_groups(docs: DataFrame, sketch: DataFrame, bands: Column, words: int, percent: int, likely: Callable[[DataFrame], DataFrame]) -> DataFrame:

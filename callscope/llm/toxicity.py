@@ -24,9 +24,9 @@ from callscope.llm.text import IS_MARK, LOWER, U64, Words, each_batch, id_and_te
 
 MOST_BYTES = 20_000
 # Documents of the sample in which a word must occur to get a weight.
-LEAST_DOCS = 5
+LEAST_DOCS = 3
 # Standard errors by which a word's share of documents must differ between the labels.
-LEAST_APART = 3
+LEAST_APART = 5
 # Bytes at a word's beginning that also count as features, for inflected forms.
 STEMS = (4, 6)
 
@@ -79,11 +79,8 @@ def _logistic(z: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(z, -40, 40)))
 
 
-def fit_noisy_or(found: Sentences, label: np.ndarray, weight: np.ndarray, steps: int = 300, rate: float = 0.1, lasso: float = 2e-4) -> ToxicityModel:
-    """Fit word weights so that the noisy-or of sentences matches the documents' labels.
-
-    Weights shrink towards 0 by ``lasso`` each step, so most words keep none.
-    """
+def fit_noisy_or(found: Sentences, label: np.ndarray, weight: np.ndarray, steps: int = 300, rate: float = 0.1) -> ToxicityModel:
+    """Fit word weights so that the noisy-or of sentences matches the documents' labels."""
     n_words, width = found.features.shape
     vocabulary, place = np.unique(found.features.ravel(), return_inverse=True)
     both = np.bincount(label, minlength=2)[:2]
@@ -117,10 +114,7 @@ def fit_noisy_or(found: Sentences, label: np.ndarray, weight: np.ndarray, steps:
         m, v = 0.9 * m + 0.1 * gradient, 0.999 * v + 0.001 * gradient**2
         step = rate * (m / (1 - 0.9**t)) / (np.sqrt(v / (1 - 0.999**t)) + 1e-6)
         w, bias = w + step[:-1], bias + step[-1]
-        shrink = rate * lasso / (np.sqrt(v[:-1] / (1 - 0.999**t)) + 1e-6)
-        w = np.sign(w) * np.maximum(np.abs(w) - shrink, 0)
-    used = w != 0
-    return ToxicityModel(vocabulary[used], w[used], float(bias))
+    return ToxicityModel(vocabulary, w, float(bias))
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", rows: int = 2000) -> ToxicityModel:

@@ -71,3 +71,11 @@ def test_long_chain_is_one_component(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101), (5, 5)], "a long, b long")
     got = {r.node: r.component_id for r in connected_components(links).collect()}
     assert got == {**{i: 0 for i in range(61)}, 100: 100, 101: 100}
+
+
+def test_outliers_of_a_pivot_join_its_group(spark):
+    """Made-up chain: each text differs a little from the one before, and much from the first."""
+    words = [f"w{i}" for i in range(300)]
+    texts = [" ".join(words[8 * i:8 * i + 200]) for i in reversed(range(12))]
+    docs = spark.createDataFrame([(i, t, "", 0) for i, t in enumerate(texts)], SCHEMA)
+    assert {r.component_id for r in near_dedup.near_components(docs, 2).collect()} == {0}
