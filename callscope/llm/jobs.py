@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callscope.llm import decontamination, fingerprints, licenses, merge_dropout, near_dedup, quality, toxicity
+from callscope.llm import decontamination, fingerprints, licenses, merge_dropout, near_dedup, quality, substring_dedup, suffix_dedup, toxicity
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -55,3 +55,15 @@ def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document as vocabulary pieces, segmented with merge-dropout."""
     return merge_dropout.encode(_table(spark, source_dir, "documents"), merge_dropout.load_vocabulary())
+
+
+def repeated_strings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many bytes of every document also occur earlier, in strings of 100, and a digest of the rest."""
+    cut = suffix_dedup.cut_repeats(_table(spark, source_dir, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many words of every document stand in passages of an earlier one, and a digest of the rest."""
+    cut = substring_dedup.cut_repeated_passages(_table(spark, source_dir, "documents"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
