@@ -25,7 +25,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callscope.llm.text import BLOCK, U64, each_batch, mix, powers
@@ -33,7 +33,7 @@ from callscope.llm.text import BLOCK, U64, each_batch, mix, powers
 NO_ID = -(1 << 63)
 PLACE = U64(BLOCK.bit_length())  # low bits that hold a position within a block
 # Symbols compared at a time in one task; a bucket larger than this is compared alone.
-SHARD = 1_000_000
+SHARD = 300_000
 
 
 class Method(NamedTuple):
@@ -99,6 +99,11 @@ def _all_spans(texts: DataFrame, method: Method) -> DataFrame:
         head = np.flatnonzero(new)[np.cumsum(new) - 1] if len(c) else np.zeros(0, int)
         settled = np.zeros(len(c), bool)
         settled[order] = (d != d[head]) | ((s != s[head]) if method.within else False)
+        # Neighbours that are settled travel as one.
+        joined = np.append(False, settled[1:] & settled[:-1] & (doc[1:] == doc[:-1]) & (start[1:] == start[:-1] + n[:-1]))[:len(n)]
+        first = np.flatnonzero(~joined)
+        n = np.add.reduceat(n, first) if len(n) else n
+        doc, start, key, content, settled = (x[first] for x in (doc, start, key, content, settled))
         key = np.where(settled, mix(doc.view(U64) * U64(31) + start.astype(U64)) >> PLACE, key)
         return pa.record_batch({"id": doc, "start": start.astype(np.int64), "n": n.astype(np.int32), "bucket": key.view(np.int64), "content": content.view(np.int64), "settled": settled})
 
@@ -152,7 +157,7 @@ def repeated_windows(texts: DataFrame, method: Method) -> DataFrame:
         _all_spans(texts, method).repartition("bucket")
         .withColumn("repeat", copy | F.col("settled"))
         .withColumn("differs", F.min("content").over(whole) != F.max("content").over(whole))
-        .where("repeat or differs")
+        .where("(repeat or differs) and id is not null")
     )
     by_doc = marked.groupBy("id").agg(F.collect_list(F.struct("start", "n", "bucket", "repeat")).alias("spans"))
 
@@ -179,6 +184,11 @@ def covered(n: int, windows: list[dict] | None, window: int) -> np.ndarray:
     return np.cumsum(depth)[:n] > 0
 
 
-def with_ids(docs: DataFrame) -> DataFrame:
-    """id and text, with nulls replaced."""
-    return docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"), F.coalesce("text", F.lit("")).alias("text"))
+def with_ids(docs: DataFrame, *rest: str) -> DataFrame:
+    """id and text, with nulls replaced, and other columns as they are."""
+    return docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"), F.coalesce("text", F.lit("")).alias("text"), *rest)
+
+
+def own_id(docs: DataFrame) -> Column:
+    """The doc_id that an id stands for."""
+    return F.nullif(F.col("id"), F.lit(NO_ID)).cast(docs.schema["doc_id"].dataType).alias("doc_id")

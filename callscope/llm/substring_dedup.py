@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from callscope.llm.passages import Method, covered, repeated_windows, with_ids
+from callscope.llm.passages import Method, covered, own_id, repeated_windows, with_ids
 from callscope.llm.text import U64, each_batch, mix, powers, split_words, utf8
 
 WINDOW = 50
@@ -49,7 +49,6 @@ def cut_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """
     texts = with_ids(docs)
     found = repeated_windows(texts, _method(window)).withColumnRenamed("id", "known")
-    kind = docs.schema["doc_id"].dataType.simpleString()
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         codes, offsets = utf8(batch["text"])
@@ -64,4 +63,4 @@ def cut_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         return pa.record_batch({"id": batch["id"], "n_words": pa.array(total, pa.int64()), "n_removed": pa.array(gone, pa.int64()), "text": pa.array(kept, pa.binary()).cast(pa.string())})
 
     joined = texts.join(found, texts.id == found.known, "left").select("id", "text", "windows")
-    return joined.mapInArrow(each_batch(work), "id long, n_words long, n_removed long, text string").selectExpr(f"cast(nullif(id, {-(1 << 63) + 1} - 1) as {kind}) doc_id", "n_words", "n_removed", "text")
+    return joined.mapInArrow(each_batch(work), "id long, n_words long, n_removed long, text string").select(own_id(docs), "n_words", "n_removed", "text")

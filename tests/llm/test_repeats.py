@@ -15,16 +15,16 @@ from callscope.llm import passages, substring_dedup, suffix_dedup
 @settings(max_examples=150, deadline=None)
 @given(st.lists(st.integers(1, 4), max_size=60))
 def test_suffix_array_and_prefixes(symbols):
-    s = np.array([*symbols, 0])
+    s = np.array([*symbols, 0], np.uint8)
     order = suffix_dedup.suffix_array(s)
     assert order.tolist() == sorted(range(len(s)), key=lambda i: s[i:].tolist())
     text = s.tolist()
-    common = suffix_dedup.common_prefixes(s, order)
+    common = suffix_dedup.common_prefixes(s, order, 20)
     for a, b in zip(order, order[1:]):
         n = 0
         while text[a + n] == text[b + n]:
             n += 1
-        assert common[b] == n
+        assert common[b] == min(n, 20)
 
 
 def invented_texts(seed):
@@ -61,7 +61,7 @@ def repeats(rows, window, within):
 SCHEMA = "doc_id long, text string, n_words string"
 
 
-@pytest.mark.parametrize("seed,shard,large", [(1, 1_000_000, 4), (2, 500, 4), (3, 500, 0)])
+@pytest.mark.parametrize("seed,shard,large", [(1, 300_000, 4), (2, 500, 4), (3, 500, 0)])
 def test_repeated_bytes(spark, monkeypatch, seed, shard, large):
     monkeypatch.setattr(passages, "SHARD", shard)
     monkeypatch.setattr(suffix_dedup, "SHARD", shard * large // 4)
