@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callscope.llm import decontamination, fingerprints, licenses, merge_dropout, near_dedup, quality, substring_dedup, suffix_dedup, toxicity
+from callscope.llm import decontamination, fingerprints, language_model, licenses, merge_dropout, near_dedup, quality, substring_dedup, suffix_dedup, toxicity
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -67,3 +67,9 @@ def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many words of every document stand in passages of an earlier one, and a digest of the rest."""
     cut = substring_dedup.cut_repeated_passages(_table(spark, source_dir, "documents"))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def text_probabilities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Log-probability of every document under a byte model learned on six of seven folds."""
+    scored = language_model.score_texts(_table(spark, source_dir, "documents"), _fold(7) != 2)
+    return scored.select("doc_id", (~F.col("train")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
