@@ -64,10 +64,12 @@ def test_scores_equal_the_plain_model(spark, held):
         assert got[i].base_score == pytest.approx(base) and got[i].score == pytest.approx(score, rel=1e-6)
 
 
-def test_held_out_documents_are_likelier_than_by_words(spark):
+def test_contexts_help_on_held_out_documents(spark):
+    """Well below the entropy of single bytes."""
     scored = jobs.text_probabilities(spark, data_dir("sf0.01")).where("held_out")
-    score, base = scored.agg(F.sum("score"), F.sum("base_score")).first()
-    assert base < score < 0
+    size = Counter(b for r in spark.read.parquet(data_dir("sf0.01") + "/documents.parquet").collect() for b in (r.text or "").encode())
+    single = -sum(n / size.total() * math.log2(n / size.total()) for n in size.values())
+    assert scored.agg(F.avg("bits_per_byte")).first()[0] < 0.6 * single
 
 
 def test_no_documents(spark):
