@@ -7,6 +7,7 @@ counter summaries for the heaviest accounts.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import pandas as pd
@@ -20,9 +21,6 @@ from callscope.session import ensure_checkpoint_dir
 PERCENTILE_ACCURACY = 1_000
 # Relative standard deviation of the distinct-count sketch.
 DISTINCT_RSD = 0.01
-# Counters per task of the heavy-hitter summary: the estimate of each
-# account's calls is low by at most N / (HEAVY_COUNTERS + 1).
-HEAVY_COUNTERS = 999
 
 
 def approx_p95_latency_daily(calls: DataFrame, accuracy: int = PERCENTILE_ACCURACY) -> DataFrame:
@@ -87,16 +85,17 @@ def _misra_gries(capacity: int):
 def approx_heavy_hitters(
     calls: DataFrame,
     share: float = 0.01,
-    capacity: int = HEAVY_COUNTERS,
+    capacity: int | None = None,
 ) -> DataFrame:
     """Accounts with more than ``share`` of all calls, found in one pass.
 
     Per-task counter summaries are summed per account by Spark; a sum never
     overcounts and undercounts by at most N / (capacity + 1). Accounts whose
     estimate reaches ``0.75 * share * N`` are reported: with the default
-    capacity (error at most 0.001 N) that includes every account above
-    ``share`` and excludes every account below ``share / 2``.
+    capacity (error at most a tenth of ``share``) that includes every account
+    above ``share`` and excludes every account below ``share / 2``.
     """
+    capacity = capacity or math.ceil(10 / share)
     # The summaries (at most capacity + 1 rows per task) are checkpointed to
     # the shared folder: the total is read from them and the report is built
     # from them without a second pass over the calls.

@@ -22,7 +22,8 @@ DAY_SECONDS = 86_400
 
 def arrival_delay_micros() -> F.Column:
     """``received_at - timestamp`` in microseconds, independent of any zone."""
-    return F.timestamp_diff("MICROSECOND", F.col("timestamp"), F.col("received_at"))
+    delay = F.col("received_at").cast("timestamp_ntz") - F.col("timestamp").cast("timestamp_ntz")
+    return (delay.cast("interval second").cast("decimal(18,6)") * 1_000_000).cast("long")
 
 
 def dedupe_calls(calls: DataFrame) -> DataFrame:

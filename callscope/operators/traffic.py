@@ -200,18 +200,16 @@ def top_use_cases_per_model(calls: DataFrame) -> DataFrame:
 def slowest_calls(calls: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` slowest distinct calls; equal latency goes to the smaller id.
 
-    Repeated deliveries share latency and id, so they tie in a dense rank over
-    (latency, id): the dense-rank filter keeps every copy of the top ``k``
-    calls and is planned as a per-task group limit before the single final
-    exchange, which therefore carries a bounded number of rows.
+    Copies are dropped by id, a shuffle spread over all tasks. Sorting with a
+    limit then keeps at most ``k`` rows per task, for any ``k``.
     """
     order = [F.desc("latency_ms"), F.asc("log_id")]
     top = (
         calls.where(F.col("latency_ms").isNotNull())
         .select("log_id", "latency_ms", "customer_id", "model", "use_case", "error_type")
-        .withColumn("dr", F.dense_rank().over(Window.orderBy(*order)))
-        .where(F.col("dr") <= k)
         .dropDuplicates(["log_id"])
+        .orderBy(*order)
+        .limit(k)
     )
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
     return ranked.select(
@@ -267,7 +265,7 @@ def error_type_breakdown(calls: DataFrame) -> DataFrame:
         "error_type",
         F.col("n").alias("failures"),
         (F.col("n") / F.col("model_calls") * F.lit(100.0)).alias("pct_of_calls"),
-        (F.col("n") / F.col("model_failures") * F.lit(100.0)).alias("pct_of_failures"),
+        (F.try_divide("n", "model_failures") * F.lit(100.0)).alias("pct_of_failures"),
         "avg_latency_ms",
     )
 

@@ -26,6 +26,7 @@ from callscope.operators import (
     traffic,
 )
 from callscope.plans import pipeline
+from callscope.session import job_dir, new_run_id
 from callscope.sources import landing, schemas
 from callscope.sources.files import read_parquet_or_empty
 from callscope.sources.tables import Sources
@@ -296,13 +297,13 @@ def late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # Jobs that write their outputs ----------------------------------------------------
 #
-# These jobs write under a stable folder per job and source inside the shared
-# folder (``spark.checkpoint.dir``), so a rerun replaces the earlier outputs,
-# and return their result read back from what was written.
+# Each run writes to a folder of its own inside the shared folder
+# (``spark.checkpoint.dir``) and returns its result read back from there, so
+# the result of an earlier run stays readable.
 
 
-def _out(spark: SparkSession, job: str, source_dir: str) -> str:
-    return pipeline.run_dir(spark, job, source_dir)
+def _out(spark: SparkSession, job: str) -> str:
+    return job_dir(spark, job, new_run_id())
 
 
 def _landed_schema(schema: T.StructType) -> T.StructType:
@@ -317,7 +318,7 @@ def validate_calls(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write fit calls to the clean table and the rest to the quarantine, then
     return every call's id, arrival time and broken rule (null when fit)."""
     src = Sources(spark, source_dir)
-    out = _out(spark, "validated_calls", source_dir)
+    out = _out(spark, "validated_calls")
     quality.write_validated(quality.flag_calls(src.calls, src.rates), out)
     return spark.read.parquet(out).select("log_id", "received_at", "reason")
 
@@ -325,7 +326,7 @@ def validate_calls(spark: SparkSession, source_dir: str) -> DataFrame:
 def ingest_call_csv(spark: SparkSession, source_dir: str) -> DataFrame:
     """Parse the landed call CSV lines, write typed calls and the quarantine,
     and return the typed calls."""
-    out = _out(spark, "landed_calls", source_dir)
+    out = _out(spark, "landed_calls")
     landing.write_parsed(landing.parse_call_lines(Sources(spark, source_dir).csv_drops), out)
     return read_parquet_or_empty(spark, f"{out}/status=valid", _landed_schema(schemas.CALL_CSV))
 
@@ -333,7 +334,7 @@ def ingest_call_csv(spark: SparkSession, source_dir: str) -> DataFrame:
 def ingest_profile_csv(spark: SparkSession, source_dir: str) -> DataFrame:
     """Parse the landed profile CSV lines, write typed profiles and the
     quarantine, and return the typed profiles."""
-    out = _out(spark, "landed_profiles", source_dir)
+    out = _out(spark, "landed_profiles")
     landing.write_parsed(landing.parse_profile_lines(Sources(spark, source_dir).csv_drops), out)
     return read_parquet_or_empty(spark, f"{out}/status=valid", _landed_schema(schemas.CUSTOMER_PROFILES))
 

@@ -24,11 +24,11 @@ PROFILE_PREFIX = "landing/customer_profiles/"
 # quotes inside) or a run of characters other than comma and quote. Lines are
 # matched with a comma prepended, so every field, the first included,
 # consumes its separator and no match is empty.
-FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,"]*)'
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+FIELD_PATTERN = r',("(?:[^"]++|"")*+"|[^,"]*)'
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def header_of(schema: T.StructType) -> str:
@@ -42,7 +42,7 @@ def split_lines(drops: DataFrame, prefix: str, header: str) -> DataFrame:
     skipped. ``fields`` holds the unquoted values, ``well_formed`` whether the
     fields rebuild the line exactly.
     """
-    text = F.regexp_replace("line", "\r$", "")
+    text = F.regexp_replace("line", r"\r\z", "")
     lines = drops.where(F.col("file_name").startswith(prefix)).select(
         "file_name", "line_no", "line", text.alias("text")
     )

@@ -48,7 +48,7 @@ def test_distinct_customers_close_to_exact(spark, calls_pdf):
     assert within >= 0.95
 
 
-@pytest.mark.parametrize("capacity", [approx.HEAVY_COUNTERS, 50])
+@pytest.mark.parametrize("capacity", [None, 50])
 def test_heavy_hitters_bounds(spark, calls_pdf, capacity):
     calls = Sources(spark, data_dir("sf0.01")).calls.repartition(7)
     got = approx.approx_heavy_hitters(calls, capacity=capacity).toPandas()
@@ -56,15 +56,22 @@ def test_heavy_hitters_bounds(spark, calls_pdf, capacity):
     n = len(ids)
     exact = ids.value_counts()
     reported = dict(zip(got["customer_id"], got["estimated_calls"]))
-    error = n / (capacity + 1)
+    error = n / ((capacity or 1000) + 1)
     for cid, est in reported.items():
         assert exact[cid] - error <= est <= exact[cid]
-    if capacity == approx.HEAVY_COUNTERS:
+    if capacity is None:
         assert set(exact[exact > 0.01 * n].index) <= set(reported)
         assert not any(exact[c] < 0.005 * n for c in reported)
         assert all(abs(reported[c] - exact[c]) <= 0.005 * n for c in reported)
 
 
+def test_heavy_hitters_of_a_small_share(spark, calls_pdf):
+    exact = calls_pdf["customer_id"].dropna().value_counts()
+    got = {r.customer_id for r in approx.approx_heavy_hitters(Sources(spark, data_dir("sf0.01")).calls, share=0.001).collect()}
+    assert set(exact[exact > 0.001 * exact.sum()].index) <= got
+    assert not got & set(exact[exact < 0.0005 * exact.sum()].index)
+
+
 def _auc(labels, scores):
     """Area under the ROC curve from the rank-sum statistic (ties averaged)."""
     ranks = pd.Series(scores).rank().to_numpy()

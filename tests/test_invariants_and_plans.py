@@ -81,7 +81,9 @@ def test_daily_metrics_shuffle_once_without_python(spark):
 def test_top_k_plans(spark):
     root = data_dir("sf0.01")
     assert "TakeOrderedAndProject" in plan_of(jobs.top_customers(spark, root), run=False)
-    assert "WindowGroupLimit" in plan_of(jobs.slowest_calls(spark, root), run=False)
+    for k in (100, 5000):
+        plan = plan_of(traffic.slowest_calls(Sources(spark, root).calls, k), run=False)
+        assert f"TakeOrderedAndProject(limit={k}" in plan
     assert "WindowGroupLimit" in plan_of(jobs.top_customers_per_industry(spark, root), run=False)
 
 
