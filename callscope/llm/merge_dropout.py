@@ -30,7 +30,7 @@ from callscope.llm.text import each_batch, id_and_text
 
 # Merges never reach over the end of a word: spaces, then anything but spaces.
 CHUNK = re.compile(r" *[^ ]+| +")
-# Segmented chunks that a task remembers.
+# Segmented chunks that a worker process remembers for each variant.
 REMEMBERED = 300_000
 
 
@@ -106,6 +106,19 @@ class Segments(dict):
         return [chunk[i:e] for i, e in enumerate(ends) if e]
 
 
+# What a worker process remembers from one task to the next; only the last encoding's.
+_worker: dict[tuple, list[Segments]] = {}
+
+
+def _remembered(vocabulary: Vocabulary, dropout: float, seed: int, variants: int) -> list[Segments]:
+    """The segments of each variant, kept for later tasks of the same job."""
+    key = id(vocabulary), dropout, seed, variants
+    if key not in _worker:
+        _worker.clear()
+        _worker[key] = [Segments(vocabulary, dropout, crc32(b"%d %d" % (seed, v))) for v in range(variants)]
+    return _worker[key]
+
+
 def encode_text(text: str, segments: Segments) -> bytes:
     """Piece ids of a text as 32-bit integers; a space goes before its first word."""
     return b"".join(map(segments.__getitem__, CHUNK.findall(" " + text))) if text else b""
@@ -126,7 +139,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, dropout: float = 0.1, seed:
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def run(batches):
-        known = [Segments(held.value, dropout, crc32(b"%d %d" % (seed, v))) for v in range(variants)]
+        known = _remembered(held.value, dropout, seed, variants)
 
         def work(batch: pa.RecordBatch) -> pa.RecordBatch:
             parts, same = [], []
