@@ -32,15 +32,30 @@ from callscope.llm.text import each_batch, id_and_text
 CHUNK = re.compile(r" *[^ ]+| +")
 # Segmented chunks that a worker process remembers for each variant.
 REMEMBERED = 300_000
+# Longest chunk that is merged together with others, and how many are at a time.
+SHORT, TOGETHER = 64, 20_000
+# Ranks of two neighbours that do not merge, and of the last piece of a chunk.
+APART, LAST = 1 << 30, (1 << 30) + 1
 
 
 class Vocabulary(NamedTuple):
-    """Ids and merge ranks of pieces (spaces as spaces), ids of the 256 bytes, and the bytes of each id."""
+    """Pieces (spaces as spaces) and what they merge to.
+
+    ids and ranks are those of each piece, byte_ids those of the 256 bytes, and
+    content the bytes of all ids in a row, cut at bounds. chars has the id of
+    each code point, or one past the last id. Two ids in a row, as one number in
+    pairs, merge to the id in merged with the rank in pair_ranks.
+    """
 
     ids: dict[str, int]
     ranks: dict[str, int]
-    byte_ids: list[int]
-    content: list[bytes]
+    byte_ids: np.ndarray
+    content: np.ndarray
+    bounds: np.ndarray
+    chars: np.ndarray
+    pairs: np.ndarray
+    merged: np.ndarray
+    pair_ranks: np.ndarray
 
 
 def load_vocabulary(path: str | None = None) -> Vocabulary:
@@ -49,7 +64,7 @@ def load_vocabulary(path: str | None = None) -> Vocabulary:
     Without a path, ``piece_bpe_32k.model`` in the folder TOKENIZER_DIR is read.
     """
     model = sentencepiece.SentencePieceProcessor(model_file=path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    ids, scores, byte_ids, content = {}, {}, [0] * 256, []
+    ids, scores, byte_ids, content = {}, {}, np.zeros(256, np.int32), []
     for i in range(model.get_piece_size()):
         piece = model.id_to_piece(i)
         if model.is_byte(i):
@@ -63,26 +78,96 @@ def load_vocabulary(path: str | None = None) -> Vocabulary:
             content.append(piece.encode())
     order = sorted(set(scores.values()), reverse=True)
     place = {s: n for n, s in enumerate(order)}
-    return Vocabulary(ids, {p: place[s] for p, s in scores.items() if len(p) > 1}, byte_ids, content)
+    ranks = {p: place[s] for p, s in scores.items() if len(p) > 1}
+    chars = np.full(0x110000, len(content), np.int32)
+    for piece, i in ids.items():
+        if len(piece) == 1:
+            chars[ord(piece)] = i
+    halves = ((ids.get(p[:cut]), ids.get(p[cut:]), ids[p], rank) for p, rank in ranks.items() for cut in range(1, len(p)))
+    pairs = np.array(sorted((a * (len(content) + 1) + b, i, rank) for a, b, i, rank in halves if a is not None and b is not None), np.int64)
+    bounds = np.cumsum([0, *map(len, content)])
+    return Vocabulary(ids, ranks, byte_ids, np.frombuffer(b"".join(content), np.uint8), bounds, chars, *pairs.reshape(-1, 3).T.copy())
 
 
 class Segments(dict):
-    """Piece ids of each chunk of text, as bytes, worked out when first asked for."""
+    """Piece ids of chunks of text, as bytes."""
 
     def __init__(self, vocabulary: Vocabulary, dropout: float, key: int):
         super().__init__()
         self.vocabulary, self.skip, self.key = vocabulary, int(dropout * 2**32), key
 
-    def __missing__(self, chunk: str) -> bytes:
-        ids, _, byte_ids, _ = self.vocabulary
-        out = []
-        for piece in self.merge(chunk):
-            known = ids.get(piece)
-            out += [byte_ids[b] for b in piece.encode()] if known is None else [known]
+    def learn(self, chunks: set[str]) -> None:
+        """Work out the chunks that are not known yet."""
         if len(self) >= REMEMBERED:
             self.clear()
-        self[chunk] = found = np.array(out, np.int32).tobytes()
-        return found
+        short = []
+        for chunk in chunks.difference(self):
+            if len(chunk) <= SHORT:
+                short.append(chunk)
+            else:
+                self[chunk] = self.piece_ids(self.merge(chunk))
+        for i in range(0, len(short), TOGETHER):
+            self.update(zip(short[i:i + TOGETHER], self.merge_together(short[i:i + TOGETHER])))
+
+    def piece_ids(self, pieces: list[str]) -> bytes:
+        """Ids of pieces; a character without one becomes its bytes."""
+        out = []
+        for piece in pieces:
+            known = self.vocabulary.ids.get(piece)
+            out += self.vocabulary.byte_ids[list(piece.encode())].tolist() if known is None else [known]
+        return np.array(out, np.int32).tobytes()
+
+    def find_merges(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ranks and ids of what neighbouring pieces merge to."""
+        v = self.vocabulary
+        wanted = left.astype(np.int64) * len(v.bounds) + right
+        at = np.minimum(np.searchsorted(v.pairs, wanted), len(v.pairs) - 1)
+        return np.where(v.pairs[at] == wanted, v.pair_ranks[at], APART), v.merged[at]
+
+    def merge_together(self, chunks: list[str]) -> list[bytes]:
+        """What ``merge`` finds, as piece ids, for many chunks at once.
+
+        Every turn takes the best candidate of each chunk from its agenda.
+        """
+        v = self.vocabulary
+        codes = np.frombuffer("".join(chunks).encode("utf-32-le"), np.uint32)
+        sizes = np.fromiter(map(len, chunks), np.int64, len(chunks))
+        keys = np.fromiter((crc32(c.encode(), self.key) for c in chunks), np.uint64, len(chunks))
+        firsts = np.cumsum(sizes) - sizes
+        # pieces: the id of the piece that starts at each character, -1 if none does.
+        pieces = v.chars[codes]
+        # Pieces of unfinished chunks: where they start and end, and their merges with the next piece.
+        starts, counts, origins = np.arange(len(codes)), sizes, firsts
+        ends = starts + 1
+        ranks, merged = self.find_merges(pieces, np.append(pieces[1:], 0))
+        ranks[firsts + sizes - 1] = LAST
+        while len(starts):
+            best = np.minimum.reduceat((ranks << 32) + np.arange(len(ranks)), np.cumsum(counts) - counts)
+            open_ = best >> 32 < APART
+            keep = np.repeat(open_, counts)
+            at = best[open_] & 0xFFFFFFFF
+            keys, origins, counts = keys[open_], origins[open_], counts[open_]
+            mark = (starts[at] - origins).astype(np.uint64) * np.uint64(0x9E3779B1) + (ends[at + 1] - origins).astype(np.uint64) * np.uint64(0x85EBCA6B)
+            taken = ((keys ^ mark) * np.uint64(0xC2B2AE35) >> np.uint64(7) & np.uint64(0xFFFFFFFF)) >= self.skip
+            ranks[at[~taken]] = APART
+            at = at[taken]
+            pieces[starts[at]], pieces[starts[at + 1]] = merged[at], -1
+            ends[at], ranks[at] = ends[at + 1], ranks[at + 1]
+            keep[at + 1] = False
+            counts = counts - taken
+            at = np.cumsum(keep)[at] - 1
+            starts, ends, ranks, merged = starts[keep], ends[keep], ranks[keep], merged[keep]
+            # The new piece may merge with the one after it, and the one before with it.
+            renew = np.concatenate([at, at - 1])
+            renew = renew[ranks[renew] != LAST]
+            ranks[renew], merged[renew] = self.find_merges(pieces[starts[renew]], pieces[starts[renew + 1]])
+        unknown = pieces == len(v.bounds) - 1
+        widths = np.where(unknown, 1 + (codes > 0x7F) + (codes > 0x7FF) + (codes > 0xFFFF), pieces >= 0)
+        out = np.repeat(pieces, widths)
+        out[np.repeat(unknown, widths)] = v.byte_ids[np.frombuffer(codes[unknown].tobytes().decode("utf-32-le").encode(), np.uint8)]
+        cuts = np.append(0, np.cumsum(np.add.reduceat(widths, firsts)) * 4).tolist()
+        data = out.tobytes()
+        return [data[a:b] for a, b in zip(cuts, cuts[1:])]
 
     def merge(self, chunk: str) -> list[str]:
         """Merge characters to pieces, best rank first and leftmost of equals."""
@@ -121,12 +206,23 @@ def _remembered(vocabulary: Vocabulary, dropout: float, seed: int, variants: int
 
 def encode_text(text: str, segments: Segments) -> bytes:
     """Piece ids of a text as 32-bit integers; a space goes before its first word."""
-    return b"".join(map(segments.__getitem__, CHUNK.findall(" " + text))) if text else b""
+    return encode_texts([text], segments)[0]
+
+
+def encode_texts(texts: list[str], segments: Segments) -> list[bytes]:
+    """Piece ids of each text; all their new chunks are worked out together."""
+    chunks = [CHUNK.findall(" " + text) if text else [] for text in texts]
+    segments.learn(set().union(*chunks))
+    return [b"".join(map(segments.__getitem__, c)) for c in chunks]
 
 
 def decode_ids(ids: np.ndarray, vocabulary: Vocabulary) -> str:
     """The text that the pieces stand for."""
-    return b"".join(map(vocabulary.content.__getitem__, ids.tolist()))[1:].decode()
+    begins = vocabulary.bounds[ids]
+    sizes = vocabulary.bounds[ids + 1] - begins
+    shifts = begins - (np.cumsum(sizes) - sizes)
+    places = np.arange(sizes.sum()) + np.repeat(shifts, sizes)
+    return vocabulary.content[places].tobytes()[1:].decode()
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, dropout: float = 0.1, seed: int = 0, variants: int = 4) -> DataFrame:
@@ -142,11 +238,13 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, dropout: float = 0.1, seed:
         known = _remembered(held.value, dropout, seed, variants)
 
         def work(batch: pa.RecordBatch) -> pa.RecordBatch:
-            parts, same = [], []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                text = text.as_py()
-                parts.append(encode_text(text, known[crc32(str(doc_id).encode()) % variants]))
-                same.append(decode_ids(np.frombuffer(parts[-1], np.int32), held.value) == text)
+            texts, parts = batch["text"].to_pylist(), [b""] * batch.num_rows
+            variant = [crc32(str(doc_id).encode()) % variants for doc_id in batch["doc_id"]]
+            for v, segments in enumerate(known):
+                mine = [i for i, x in enumerate(variant) if x == v]
+                for i, part in zip(mine, encode_texts([texts[i] for i in mine], segments)):
+                    parts[i] = part
+            same = [decode_ids(np.frombuffer(p, np.int32), held.value) == t for p, t in zip(parts, texts)]
             offsets = np.append(0, np.cumsum([len(p) // 4 for p in parts])).astype(np.int32)
             pieces = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(parts), np.int32)))
             return pa.record_batch({"doc_id": batch["doc_id"], "pieces": pieces, "lossless": pa.array(same, pa.bool_())})

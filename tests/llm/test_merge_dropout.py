@@ -32,6 +32,13 @@ def test_round_trip(text, dropout):
     assert md.decode_ids(ids, VOCABULARY) == text
 
 
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.text(alphabet=st.sampled_from("theaingo é漢😀▁"), min_size=1), min_size=1), st.sampled_from([0.0, 0.1, 0.5, 1.0]))
+def test_chunks_merge_together_as_they_do_alone(chunks, dropout):
+    segments = md.Segments(VOCABULARY, dropout, 3)
+    assert segments.merge_together(chunks) == [segments.piece_ids(segments.merge(c)) for c in chunks]
+
+
 def test_seeds_vary_pieces_and_runs_repeat(spark):
     docs = spark.createDataFrame([(i, t, [1]) for i, t in enumerate(ODD)] + [(None, "no id", None)], "doc_id long, text string, pieces array<int>")
     runs = [{r.doc_id: r.pieces for r in md.encode(docs, VOCABULARY, 0.3, seed).collect()} for seed in (1, 1, 2)]
