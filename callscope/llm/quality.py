@@ -70,10 +70,9 @@ def fit_ordinal(x: np.ndarray, y: np.ndarray, weight: np.ndarray, steps: int = 2
     k = len(grades)
     if k < 2:
         return QualityModel(grades, np.zeros(0), np.zeros(x.shape[1]))
-    scale = 1 / (x.std(axis=0) + 1e-4)
-    centre = x.mean(axis=0)
-    x = ((x - centre) * scale).astype(np.float32)
-    across = np.ascontiguousarray(x.T)
+    # Weights are those of standardised features, but the features stay as they are: a copy would be large.
+    centre = x.mean(axis=0, dtype=float)
+    scale = 1 / (np.sqrt(np.maximum(np.einsum("ij,ij->j", x, x, dtype=float) / len(x) - centre**2, 0)) + 1e-4)
     weight = weight / weight.sum()
     below = np.cumsum(np.bincount(place, weight, k))[:-1]
     # The lowest threshold, then the logarithms of the steps up to the others.
@@ -85,14 +84,16 @@ def fit_ordinal(x: np.ndarray, y: np.ndarray, weight: np.ndarray, steps: int = 2
         w, cuts = p[:x.shape[1]], p[x.shape[1]:]
         steps_up = np.exp(cuts[1:])
         edges = np.concatenate([[-np.inf], cuts[0] + np.append(0, np.cumsum(steps_up)), [np.inf]])
-        score = x @ w.astype(np.float32)
+        score = x @ (w * scale).astype(x.dtype) - centre @ (w * scale)
         up, low = logistic(edges[place + 1] - score), logistic(edges[place] - score)
         chance = np.maximum(up - low, 1e-12)
         d_up, d_low = weight * up * (1 - up) / chance, weight * low * (1 - low) / chance
         by_edge = np.bincount(place + 1, d_up, k + 1) - np.bincount(place, d_low, k + 1)
         by_cut = by_edge[1:k]
         tail = np.cumsum(by_cut[::-1])[::-1]
-        gradient = np.concatenate([-(across @ (d_up - d_low).astype(np.float32)) - ridge * w, tail[:1], tail[1:] * steps_up])
+        pull = d_up - d_low
+        by_feature = (pull.astype(x.dtype) @ x - centre * pull.sum()) * scale
+        gradient = np.concatenate([-by_feature - ridge * w, tail[:1], tail[1:] * steps_up])
         m, v = 0.9 * m + 0.1 * gradient, 0.999 * v + 0.001 * gradient**2
         p += rate * (m / (1 - 0.9**t)) / (np.sqrt(v / (1 - 0.999**t)) + 1e-8)
     w, cuts = p[:x.shape[1]] * scale, p[x.shape[1]:]
@@ -103,11 +104,15 @@ def fit_quality(docs: DataFrame, ratings: DataFrame, label: str = "quality", row
     """Fit the model on at most ``rows`` rated documents of each grade."""
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
-        x = [r.tobytes() for r in features(batch["text"]).astype(np.float32)]
-        return pa.record_batch({"label": batch["label"], "weight": batch["weight"], "x": pa.array(x, pa.binary())})
-
-    sample = labelled_sample(docs, ratings, label, rows).mapInArrow(each_batch(work), "label int, weight double, x binary").toArrow()
-    x = np.frombuffer(b"".join(sample["x"].to_pylist()), np.float32).reshape(-1, BUCKETS + 1)
+        rows = features(batch["text"])
+        used = [np.flatnonzero(r).astype(np.uint16) for r in rows]
+        shares = [r[u].tobytes() for r, u in zip(rows, used)]
+        return pa.record_batch({"label": batch["label"], "weight": batch["weight"], "used": pa.array([u.tobytes() for u in used], pa.binary()), "shares": pa.array(shares, pa.binary())})
+
+    sample = labelled_sample(docs, ratings, label, rows).mapInArrow(each_batch(work), "label int, weight double, used binary, shares binary").toArrow()
+    x = np.zeros((sample.num_rows, BUCKETS + 1), np.float32)
+    for row, used, shares in zip(x, sample["used"], sample["shares"]):
+        row[np.frombuffer(used.as_buffer(), np.uint16)] = np.frombuffer(shares.as_buffer(), np.float32)
     return fit_ordinal(x, sample["label"].to_numpy(), sample["weight"].to_numpy())
 
 
