@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from callscope.operators import (
+    activity,
     approx,
     customers,
     enrich,
@@ -396,3 +397,34 @@ def model_regressions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def cost_per_successful_call(spark: SparkSession, source_dir: str) -> DataFrame:
     return traffic.cost_per_successful_call(Sources(spark, source_dir).calls)
+
+
+# Sessions, retries and changes ---------------------------------------------------------
+
+
+def customer_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return activity.customer_sessions(Sources(spark, source_dir).calls)
+
+
+def peak_concurrency(spark: SparkSession, source_dir: str) -> DataFrame:
+    return activity.peak_concurrency(Sources(spark, source_dir).calls)
+
+
+def csat_change_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return activity.csat_change_drivers(Sources(spark, source_dir).calls)
+
+
+def fallback_recovery(spark: SparkSession, source_dir: str) -> DataFrame:
+    return activity.fallback_recovery(Sources(spark, source_dir).attempts)
+
+
+def plan_change_effects(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = Sources(spark, source_dir)
+    return activity.plan_change_effects(src.profile_exports, src.calls)
+
+
+def customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the versions of every profile as a table and return it."""
+    out = _out(spark, "customer_history")
+    activity.customer_history(Sources(spark, source_dir).profile_exports).write.parquet(out)
+    return spark.read.parquet(out)

@@ -53,6 +53,13 @@ MODEL_RATES = _schema(
     "traffic_share double, latency_class string"
 )
 
+# Dated exports of all profiles, and the attempts of requests that are retried.
+PROFILE_EXPORTS = T.StructType(CUSTOMER_PROFILES.fields + _schema("export_date date").fields)
+CALL_ATTEMPTS = _schema(
+    "request_id bigint, attempt_no bigint, customer_id bigint, use_case string, model string, "
+    "started_at timestamp_ntz, latency_ms double, cost_usd double, error_type string, is_success int"
+)
+
 CSV_DROPS = _schema("file_name string, line_no bigint, line string")
 
 FACT_DAILY_MODEL_METRICS = _schema(
@@ -81,6 +88,8 @@ INPUT_TABLES = {
     "model_experiments": MODEL_EXPERIMENTS,
     "model_rates": MODEL_RATES,
     "csv_drops": CSV_DROPS,
+    "profile_exports": PROFILE_EXPORTS,
+    "call_attempts": CALL_ATTEMPTS,
 }
 
 CURATED_TABLES = {

@@ -64,3 +64,11 @@ class Sources:
     @cached_property
     def csv_drops(self) -> DataFrame:
         return read_table(self.spark, self.root, "csv_drops")
+
+    @cached_property
+    def profile_exports(self) -> DataFrame:
+        return read_table(self.spark, self.root, "profile_exports")
+
+    @cached_property
+    def attempts(self) -> DataFrame:
+        return read_table(self.spark, self.root, "call_attempts")

@@ -10,7 +10,7 @@ import pytest
 
 from callscope.session import local_session
 
-TABLES = ["inference_logs", "customer_profiles", "model_experiments", "model_rates", "csv_drops"]
+TABLES = ["inference_logs", "customer_profiles", "model_experiments", "model_rates", "csv_drops", "profile_exports", "call_attempts"]
 
 
 def data_dir(name: str) -> str:
