@@ -11,7 +11,7 @@ count. ``approx_p95_latency_daily`` covers data without that bound.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callscope.functions.calendar import call_date, week_start
@@ -22,6 +22,7 @@ from callscope.functions.numeric import (
     exact_sum,
     integer_mean,
     numpy_round,
+    scaled_units,
 )
 from callscope.sources.schemas import CUSTOMER_PROFILES, MODEL_EXPERIMENTS
 from callscope.sources.tables import conform
@@ -80,19 +81,39 @@ def weekly_model_report(calls: DataFrame) -> DataFrame:
 
 
 def usage_aggregates(calls: DataFrame) -> DataFrame:
-    """Per-customer usage: the aggregate half of ``customer_usage``."""
-    return (
+    """Per-customer usage: the aggregate half of ``customer_usage``.
+
+    Calls are first reduced to one row per account, model and use case, from
+    which totals and most frequent values follow.
+    """
+    parts = (
         calls.where(F.col("customer_id").isNotNull())
-        .groupBy("customer_id")
+        .groupBy("customer_id", "model", "use_case")
         .agg(
-            F.count(F.lit(1)).alias("total_calls"),
-            F.sum("total_tokens").cast("long").alias("total_tokens"),
-            exact_sum("cost_usd", COST_SCALE).alias("spend"),
-            integer_mean("csat_score").alias("csat"),
-            integer_mean("is_success").alias("success_share"),
-            F.mode("model", True).alias("favourite_model"),
-            F.mode("use_case", True).alias("top_use_case"),
+            F.count(F.lit(1)).alias("calls"),
+            F.sum("total_tokens").alias("tokens"),
+            F.sum(scaled_units("cost_usd", COST_SCALE)).alias("cost_units"),
+            F.sum("csat_score").alias("csat_sum"),
+            F.count("csat_score").alias("csat_n"),
+            F.sum("is_success").alias("success"),
         )
+        .repartition("customer_id")
+    )
+    for value in ("model", "use_case"):
+        parts = parts.withColumn(f"{value}_calls", F.sum("calls").over(Window.partitionBy("customer_id", value)))
+
+    def most_frequent(value: str) -> Column:
+        """Ties go to the smallest string."""
+        return F.min(F.when(F.col(value).isNotNull(), F.struct(-F.col(f"{value}_calls"), F.col(value)))).getField(value)
+
+    return parts.groupBy("customer_id").agg(
+        F.sum("calls").alias("total_calls"),
+        F.sum("tokens").cast("long").alias("total_tokens"),
+        (F.coalesce(F.sum("cost_units"), F.lit(0)).cast("double") / F.lit(float(10**COST_SCALE))).alias("spend"),
+        F.try_divide(F.sum("csat_sum").cast("double"), F.sum("csat_n").cast("double")).alias("csat"),
+        F.try_divide(F.sum("success").cast("double"), F.sum("calls").cast("double")).alias("success_share"),
+        most_frequent("model").alias("favourite_model"),
+        most_frequent("use_case").alias("top_use_case"),
     )
 
 

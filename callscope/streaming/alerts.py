@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from callscope.streaming.source import VersionedState, path_exists, run_sink
+from callscope.streaming.source import VersionedState, path_exists, replace_partitions, run_sink
 
 WINDOW = "10 minutes"
 GRACE = "1 hour"
@@ -31,6 +31,7 @@ WINDOW_PARTIALS = T.StructType(
         T.StructField("day", T.DateType()),
     ]
 )
+ALERTS = "model string, window_start timestamp_ntz, calls bigint, failed_calls bigint, error_rate_pct double"
 PROGRESS = T.StructType(
     [T.StructField("max_received", T.TimestampNTZType()), T.StructField("batch_id", T.LongType())]
 )
@@ -100,9 +101,9 @@ def _state(spark: SparkSession, paths: AlertPaths) -> VersionedState:
     return VersionedState(spark, paths.partials, WINDOW_PARTIALS, "day", ["calls", "failed_calls"])
 
 
-def _emit(spark: SparkSession, paths: AlertPaths, state: VersionedState, lo, hi, tag: int) -> None:
-    """Emit the windows whose close falls in ``[lo, hi)`` (``lo`` None: no lower
-    bound, ``hi`` None: no upper bound) under ``batch_id=tag``.
+def _closing(state: VersionedState, lo, hi) -> DataFrame:
+    """Alerts of the windows whose close falls in ``[lo, hi)`` (``lo`` None: no
+    lower bound, ``hi`` None: no upper bound).
 
     Only the days that can hold such windows are read: a window closes 70
     minutes after it starts, so its day is at most one day before ``lo``.
@@ -119,14 +120,7 @@ def _emit(spark: SparkSession, paths: AlertPaths, state: VersionedState, lo, hi,
     if hi is not None:
         cond = cond & (_close() < _ntz(hi))
     counts = state.latest(days).where(cond).select("model", "window_start", "calls", "failed_calls")
-    (
-        alerts_from_counts(counts)
-        .withColumn("batch_id", F.lit(tag).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(paths.alerts)
-    )
+    return alerts_from_counts(counts)
 
 
 def streaming_error_alerts(spark: SparkSession, stream: DataFrame, root: str, available_now: bool = True):
@@ -146,25 +140,26 @@ def streaming_error_alerts(spark: SparkSession, stream: DataFrame, root: str, av
         before = seen.where(F.col("batch_id") < batch_id).agg(F.max("max_received")).first()[0]
         now = seen.where(F.col("batch_id") <= batch_id).agg(F.max("max_received")).first()[0]
         if now is not None and (before is None or now > before):
-            _emit(spark, paths, state, before, now, batch_id)
+            closed = _closing(state, before, now).withColumn("batch_id", F.lit(batch_id).cast("long"))
+            replace_partitions(closed, paths.alerts, "batch_id")
         batch.unpersist()
 
     return run_sink(stream, handle, paths.checkpoint, available_now)
 
 
-def flush_open_windows(spark: SparkSession, root: str) -> None:
-    """At the end of the input, emit the windows that are still open."""
-    paths = AlertPaths(root)
-    if not path_exists(spark, paths.progress):
-        return
-    last = spark.read.schema(PROGRESS).parquet(paths.progress).agg(F.max("max_received")).first()[0]
-    _emit(spark, paths, _state(spark, paths), last, None, -1)
-
+def read_alerts(spark: SparkSession, root: str, with_open: bool = False) -> DataFrame:
+    """The alerts emitted so far; ``with_open`` adds windows that may still change.
 
-def read_alerts(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(AlertPaths(root).alerts).select(
-        "model", "window_start", "calls", "failed_calls", "error_rate_pct"
-    )
+    Open windows are worked out anew at each reading and never stored, so the
+    stream can go on afterwards and emits them once, when they are final.
+    """
+    paths = AlertPaths(root)
+    stored = path_exists(spark, paths.alerts)
+    found = spark.read.schema(ALERTS).parquet(paths.alerts).drop("batch_id") if stored else spark.createDataFrame([], ALERTS)
+    if with_open and path_exists(spark, paths.progress):
+        last = spark.read.schema(PROGRESS).parquet(paths.progress).agg(F.max("max_received")).first()[0]
+        found = found.unionByName(_closing(_state(spark, paths), last, None))
+    return found
 
 
 STREAMING_ERROR_ALERTS_SQL = """
