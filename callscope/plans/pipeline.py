@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from callscope.operators import interventions, marts, reports
 from callscope.session import job_dir
 from callscope.sources import schemas
-from callscope.sources.files import read_parquet, write_csv, write_parquet
+from callscope.sources.files import read_calls_csv, read_experiments_csv, read_parquet, read_profiles_csv, write_csv, write_parquet
 from callscope.sources.tables import Sources
 
 CURATED = (
@@ -39,14 +39,26 @@ def curate_warehouse(spark: SparkSession, source_dir: str, output_root: str) ->
     sees old and new rows together.
     """
     src = Sources(spark, source_dir)
+    return write_curated(src.calls, src.profiles, src.experiments, output_root)
+
+
+def curate_csv_files(spark: SparkSession, calls: str, profiles: str, experiments: str, output_root: str) -> DataFrame:
+    """``curate_warehouse`` over CSV files with a header; the call log has no ``received_at``."""
+    return write_curated(
+        read_calls_csv(spark, calls, with_arrival=False), read_profiles_csv(spark, profiles), read_experiments_csv(spark, experiments), output_root
+    )
+
+
+def write_curated(calls: DataFrame, profiles: DataFrame, experiments: DataFrame, output_root: str) -> DataFrame:
+    """Write the four curated tables and count their rows."""
     tables = {
-        "fact_daily_model_metrics": marts.daily_model_metrics(src.calls),
-        "dim_customer_usage": marts.customer_usage(src.calls, src.profiles),
-        "fact_usecase_performance": marts.usecase_performance(src.calls),
-        "dim_model_experiments": marts.publish_experiments(src.experiments),
+        "fact_daily_model_metrics": marts.daily_model_metrics(calls),
+        "dim_customer_usage": marts.customer_usage(calls, profiles),
+        "fact_usecase_performance": marts.usecase_performance(calls),
+        "dim_model_experiments": marts.publish_experiments(experiments),
     }
     rows = [(name, write_parquet(df, f"{output_root}/{name}")) for name, df in tables.items()]
-    return _counts(spark, rows, "table_name")
+    return _counts(calls.sparkSession, rows, "table_name")
 
 
 @dataclass

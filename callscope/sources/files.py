@@ -40,9 +40,9 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return conform(df, schema)
 
 
-def read_calls_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Call-log CSV with ``received_at`` (as exported from the call store)."""
-    return read_csv(spark, path, schemas.INFERENCE_LOGS)
+def read_calls_csv(spark: SparkSession, path: str, with_arrival: bool = True) -> DataFrame:
+    """Call-log CSV, with ``received_at`` as exported from the call store or without it as first logged."""
+    return read_csv(spark, path, schemas.INFERENCE_LOGS if with_arrival else schemas.CALL_CSV)
 
 
 def read_profiles_csv(spark: SparkSession, path: str) -> DataFrame:

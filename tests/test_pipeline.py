@@ -9,6 +9,8 @@ import tempfile
 import pandas as pd
 import pytest
 
+from callscope.sources.tables import Sources
+from callscope.sources.files import write_csv
 from callscope.operators import quality
 from callscope.plans import jobs, pipeline
 from tests.conftest import assert_same_rows, data_dir
@@ -100,3 +102,15 @@ def test_run_counts_match_duckdb(spark, duck_by_dir, job, sql):
     expected = duck_by_dir(root).execute(sql)
     assert got.columns == [d[0] for d in expected.description]
     assert_same_rows([tuple(r) for r in got.collect()], expected.fetchall())
+
+
+def test_csv_files_give_the_same_curated_tables(spark, tmp_path):
+    root = data_dir("sf0.001")
+    src = Sources(spark, root)
+    for name, df in (("calls", src.calls.drop("received_at")), ("profiles", src.profiles), ("experiments", src.experiments)):
+        write_csv(df, f"{tmp_path}/{name}")
+    pipeline.curate_csv_files(spark, *(f"{tmp_path}/{n}" for n in ("calls", "profiles", "experiments")), f"{tmp_path}/from_csv")
+    pipeline.curate_warehouse(spark, root, f"{tmp_path}/from_tables")
+    for name in pipeline.CURATED:
+        one, other = (spark.read.parquet(f"{tmp_path}/{way}/{name}") for way in ("from_csv", "from_tables"))
+        assert one.count() and one.exceptAll(other).count() == other.exceptAll(one).count() == 0, name
