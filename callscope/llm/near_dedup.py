@@ -13,6 +13,9 @@ register with a probability close to their Jaccard similarity.
    n - 1 pairs, not all pairs.
 3. Pairs whose registers make a similarity near the threshold very unlikely
    are dropped (joint maximum likelihood over larger, smaller and equal ones).
+   Documents of a bucket that its pivot does not stand for get further pivots
+   among themselves, until none is left. This finds copies of a short text that
+   shares its buckets with longer documents quoting it.
 4. The remaining pairs are compared on the full sets. Documents that differ
    too much from a pivot are compared exactly with the others of that pivot,
    from their differences to it.
@@ -42,6 +45,8 @@ RATE = 20.0
 TOP = 65_534
 # Pairs of documents linked to a pivot that one task compares with its outliers.
 SPLIT = 20_000
+# Documents left in a bucket that one task finds pivots for; more are dealt out first.
+LEFT = 20_000
 
 _RNG = np.random.default_rng(7)
 FACTORS = _RNG.integers(0, 1 << 63, REGISTERS, dtype=U64) * U64(2) + U64(1)
@@ -100,16 +105,96 @@ def sketches(docs: DataFrame, words: int, registers: Callable[[np.ndarray], np.n
     return id_and_text(docs).mapInArrow(each_batch(work), SKETCH)
 
 
-def _likely(pairs: DataFrame, threshold: float) -> DataFrame:
-    """Pairs whose registers allow a similarity that matters."""
+def _likely(pairs: DataFrame, percent: int) -> DataFrame:
+    """Judge pairs by their registers.
+
+    ``worth`` tells whether they allow a similarity that matters. ``buckets``
+    are those in which the document still needs other pivots: none if it is so
+    close to this one that whatever it is linked with is worth comparing too.
+    """
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         a, b = (np.frombuffer(b"".join(batch[c].to_pylist()), ">u2").reshape(-1, REGISTERS) for c in ("regs_a", "regs_b"))
         n_a, n_b = (batch[c].to_numpy(zero_copy_only=False).astype(float) for c in ("n_a", "n_b"))
-        keep = estimate((a > b).sum(1), (a < b).sum(1), n_a, n_b) >= threshold
-        return pa.record_batch({"pivot": batch["pivot"], "doc_id": batch["doc_id"]}).filter(pa.array(keep))
+        alike = estimate((a > b).sum(1), (a < b).sum(1), n_a, n_b)
+        buckets = pa.compute.if_else(pa.array(alike >= _close(percent)), pa.scalar(None, batch["buckets"].type), batch["buckets"])
+        return pa.record_batch({"pivot": batch["pivot"], "doc_id": batch["doc_id"], "n_shingles": batch["n_b"], "worth": pa.array(alike >= _far(percent)), "buckets": buckets})
+
+    return pairs.mapInArrow(each_batch(work), "pivot long, doc_id long, n_shingles long, worth boolean, buckets array<long>")
+
+
+def _far(percent: int) -> float:
+    """Estimated similarity below which a pair is not compared."""
+    return percent / 100 - 0.3
+
+
+def _close(percent: int) -> float:
+    """Estimated similarity from which a pivot stands for a document."""
+    return (1 + percent / 100) / 2
+
 
-    return pairs.mapInArrow(each_batch(work), "pivot long, doc_id long")
+def _pivot_pairs(single: DataFrame, buckets: DataFrame) -> DataFrame:
+    """Each document with the smallest one of each of its buckets, and sizes and registers of both."""
+    pivots = buckets.groupBy("band").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("size")).where("size > 1")
+    pairs = buckets.join(pivots, "band").where("pivot != doc_id").groupBy("pivot", "doc_id").agg(F.collect_list("band").alias("buckets"))
+    side = lambda name, s: single.select(F.col("doc_id").alias(name), F.col("n_shingles").alias(f"n_{s}"), F.col("registers").alias(f"regs_{s}"))
+    return pairs.join(side("doc_id", "b"), "doc_id").join(side("pivot", "a"), "pivot")
+
+
+def _further_pairs(table: pa.Table, percent: int) -> pa.Table:
+    """Pairs worth comparing among the documents left in a bucket.
+
+    The smallest document left is the next pivot, until none is left. Two
+    documents that already have a pivot in common are compared through it;
+    those with ``worth`` have the bucket's first pivot in common.
+    """
+    table = table.sort_by("doc_id")
+    ids = table["doc_id"].to_numpy()
+    regs = np.frombuffer(b"".join(table["registers"].to_pylist()), np.uint16).reshape(-1, REGISTERS)
+    first = np.flatnonzero(table["worth"].to_numpy())
+    groups: dict[int, list[np.ndarray]] = {i: [first] for i in first.tolist()}
+    left, pivots, others = np.arange(len(ids)), [], []
+    while len(left) > 1:
+        pivot, left = int(left[0]), left[1:]
+        alike = (regs[left] == regs[pivot]).sum(1) / REGISTERS
+        near = left[alike >= _far(percent)]
+        new = near
+        if pivot in groups and len(near):
+            new = np.setdiff1d(near, np.concatenate(groups[pivot]), True)
+        if len(new):
+            pivots.append(np.full(len(new), ids[pivot]))
+            others.append(ids[new])
+            for i in new.tolist():
+                groups.setdefault(i, []).append(new)
+        if len(new) == len(near):
+            left = left[alike < _close(percent)]
+    none = np.zeros(0, np.int64)
+    return pa.table({"pivot": np.concatenate([none, *pivots]), "doc_id": np.concatenate([none, *others])})
+
+
+def _all_pairs_worth(single: DataFrame, judged: DataFrame, percent: int) -> DataFrame:
+    """Pairs worth comparing with the first pivots, as judged, and with all further ones."""
+    found = judged.where("worth").select("pivot", "doc_id")
+    # Sets whose sizes differ too much cannot be linked: a bucket is parted into overlapping ranges of sizes.
+    step = F.floor(F.log(F.col("n_shingles")) / np.log(100 / percent) + 1e-9)
+    ranges = F.explode(F.array(step, step + 1)).alias("range")
+    left = judged.select("doc_id", "worth", "n_shingles", F.explode("buckets").alias("band")).select("doc_id", "worth", "band", ranges).select("doc_id", "worth", F.xxhash64("band", "range").alias("band"))
+    shift = 0
+    while True:
+        # Where all have the first pivot in common, they are compared through it.
+        sizes = left.groupBy("band").agg(F.count("*").alias("size"), F.count_if(~F.col("worth")).alias("apart")).where("size > 1 and apart > 0")
+        left = left.join(sizes.drop("apart"), "band").join(single.select("doc_id", "registers"), "doc_id").checkpoint()
+        few = left.where(F.col("size") <= LEFT).select("band", "doc_id", "worth", "registers")
+        found = found.union(few.groupBy("band").applyInArrow(lambda t: _further_pairs(t, percent), "pivot long, doc_id long"))
+        many = left.where(F.col("size") > LEFT)
+        if many.isEmpty():
+            return found.distinct()
+        # Large buckets are dealt out by other bands, and each part has a pivot of its own.
+        shift = (shift + 1) % BAND
+        parts = F.array(*[F.xxhash64("band", F.lit(i), F.substring("registers", 2 * i + 1, 2 * BAND)) for i in range(shift, REGISTERS, BAND)])
+        judged = _likely(_pivot_pairs(single, many.select("doc_id", F.explode(parts).alias("band"))), percent).checkpoint()
+        found = found.union(judged.where("worth").select("pivot", "doc_id"))
+        left = judged.select("doc_id", "worth", F.explode("buckets").alias("band"))
 
 
 def _differences(pairs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -170,21 +255,22 @@ def _outlier_links(key, table: pa.Table, percent: int) -> pa.Table:
     return pa.table({"a": ids[first[place]][new], "b": ids[new]})
 
 
-def linked_groups(docs: DataFrame, sketch: DataFrame, bands: Column, words: int, percent: int, likely: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def linked_groups(docs: DataFrame, sketch: DataFrame, bands: Column, words: int, percent: int, likely: Callable[[DataFrame], DataFrame], further: Callable[[DataFrame, DataFrame], DataFrame] | None = None) -> DataFrame:
     """Group documents that share a band and whose full shingle sets are similar.
 
     ``sketch`` has a row per document (columns of ``SKETCH``, already cut from
     its lineage) and ``bands`` is an array of its bucket names. ``likely``
     drops pairs (pivot, doc_id, with n_ and regs_ of both) not worth comparing.
+    ``further``, if given, makes the pairs to compare from the distinct
+    documents and what ``likely`` returned.
     """
     same = sketch.where("n_shingles > 0").groupBy("set_a", "set_b", "n_shingles").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
     copies = sketch.join(same.where("copies > 1"), ["set_a", "set_b", "n_shingles"]).select(F.col("first").alias("a"), F.col("doc_id").alias("b")).where("a != b")
     single = sketch.join(same.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     buckets = single.select("doc_id", F.explode(bands).alias("band"))
-    pivots = buckets.groupBy("band").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("size")).where("size > 1")
-    pairs = buckets.join(pivots, "band").where("pivot != doc_id").select("pivot", "doc_id").distinct()
-    side = lambda name, s: single.select(F.col("doc_id").alias(name), F.col("n_shingles").alias(f"n_{s}"), F.col("registers").alias(f"regs_{s}"))
-    worth = likely(pairs.join(side("doc_id", "b"), "doc_id").join(side("pivot", "a"), "pivot")).checkpoint()
+    worth = likely(_pivot_pairs(single, buckets)).checkpoint()
+    if further:
+        worth = further(single, worth).checkpoint()
     texts = id_and_text(docs)
     compared = _differences(
         worth.join(texts.select("doc_id", F.col("text").alias("text_b")), "doc_id").join(texts.select(F.col("doc_id").alias("pivot"), F.col("text").alias("text_a")), "pivot"),
@@ -214,7 +300,7 @@ def near_components(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     """
     ensure_checkpoint_dir(docs.sparkSession)
     bands = F.array(*[F.xxhash64(F.lit(i), F.substring("registers", 2 * i + 1, 2 * BAND)) for i in range(0, REGISTERS, BAND)])
-    return linked_groups(docs, sketches(docs, words).checkpoint(), bands, words, percent, lambda pairs: _likely(pairs, percent / 100 - 0.3))
+    return linked_groups(docs, sketches(docs, words).checkpoint(), bands, words, percent, lambda pairs: _likely(pairs, percent), lambda single, judged: _all_pairs_worth(single, judged, percent))
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:

@@ -79,3 +79,17 @@ def test_outliers_of_a_pivot_join_its_group(spark):
     texts = [" ".join(words[8 * i:8 * i + 200]) for i in reversed(range(12))]
     docs = spark.createDataFrame([(i, t, "", 0) for i, t in enumerate(texts)], SCHEMA)
     assert {r.component_id for r in near_dedup.near_components(docs, 2).collect()} == {0}
+
+
+@pytest.mark.parametrize("left", [20_000, 50])
+def test_copies_of_a_text_that_longer_ones_quote(spark, monkeypatch, left):
+    """Made-up notice and its near copy, after many longer documents that contain it."""
+    monkeypatch.setattr(near_dedup, "LEFT", left)
+    rng = random.Random(5)
+    notice = [f"n{i}" for i in range(120)]
+    longer = [" ".join(notice + [f"w{rng.randrange(10**6)}" for _ in range(rng.randint(150, 200))]) for _ in range(1500)]
+    copy = ["changed" if i in (40, 80) else w for i, w in enumerate(notice)]
+    texts = [*longer, " ".join(notice), " ".join(copy)]
+    docs = spark.createDataFrame([(i, t, "", 0) for i, t in enumerate(texts)], SCHEMA)
+    got = sorted((r.doc_id, r.component_id) for r in near_dedup.near_components(docs).collect())
+    assert got == [(i, min(i, len(longer))) for i in range(len(texts))]
