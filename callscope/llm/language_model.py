@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from callscope.llm.text import U64, each_batch, split_words, utf8
 from callscope.session import ensure_checkpoint_dir
 
-DEPTH = 4
+DEPTH = 6
 # Rows of a lookup table, 16 bytes each, that every task may hold.
 HELD = 8_000_000
 # Stands for the end of a text among words, and in bytes, where UTF-8 has no 255.

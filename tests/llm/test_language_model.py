@@ -74,3 +74,11 @@ def test_contexts_help_on_held_out_documents(spark):
 
 def test_no_documents(spark):
     assert lm.score_texts(spark.createDataFrame([], "doc_id long, text string"), F.lit(True)).collect() == []
+
+
+def test_a_byte_six_places_back_counts(spark):
+    """Made-up texts whose last byte depends on their first alone."""
+    texts = [("A-----1", True), ("B-----2", True)] * 50 + [("A-----1", False), ("A-----2", False)]
+    docs = spark.createDataFrame([(i, *t) for i, t in enumerate(texts)], "doc_id long, text string, known boolean")
+    right, wrong = (r.score for r in lm.score_texts(docs, F.col("known")).orderBy("doc_id").collect()[-2:])
+    assert right > wrong + 1
