@@ -4,7 +4,8 @@ Texts are read as lower-case words, parted by anything in ASCII that is not a
 letter or digit. Every license is known by a pattern of names, and each name
 makes one rule per form of statement (``FORMS``): an SPDX tag, a grant, a
 heading and a plain mention. A rule is tried only on texts that hold its
-keyword, and keywords only on texts that speak of licensing at all.
+keyword, and keywords only on texts that hold what every rule needs: the word
+license, or a grant of a known license without it.
 
 Where detections overlap, one that lies within another is dropped; of two that
 cover the same words the rule of higher priority stays. Phrases of ``PLAIN``
@@ -24,7 +25,8 @@ PLAIN = {"mit license": "mit", "apache license": "apache", "general public licen
 
 # label | keyword | names, as a pattern over words
 LICENSES = """
-mit | mit | mit|mit x11|expat|x11 mit
+mit | mit | mit|mit x11|x11 mit
+mit | expat | expat
 mit-0 | mit | mit 0|mit no attribution
 apache-1.1 | apache | apache(?: software)?(?: license)?(?: version)? 1 1
 apache-2.0 | apache | apache(?: software)?(?: license)?(?: version| v)? ?2(?: 0)?
@@ -65,7 +67,7 @@ busl-1.1 | business | business source(?: license)?(?: 1 1)?
 sspl-1.0 | s | sspl(?: v?1(?: 0)?)?|server side public
 elastic-2.0 | elastic | elastic(?: license)?(?: v?2(?: 0)?)?
 zlib | zlib | zlib|zlib libpng
-libpng | libpng | libpng|png reference library
+libpng | png | libpng|png reference library
 openssl | openssl | openssl|openssl ssleay
 psf-2.0 | p | psf(?: 2 0)?|python software foundation|python
 php-3.0 | php | php(?: license)?(?: version)? 3(?: 0| 01)?|php
@@ -103,7 +105,8 @@ sleepycat | sleepycat | sleepycat
 zpl-2.1 | zope | zope public(?: license)?(?: 2 [01])?
 llama | llama | llama(?: [23])?(?: [123])? community
 openrail | rail | (?:creativeml )?open ?rail(?: m)?
-proprietary | proprietary | proprietary(?: software)?|commercial
+proprietary | proprietary | proprietary(?: software)?
+proprietary | commercial | commercial
 """
 
 # form, strength of the evidence, pattern around a license's names
@@ -113,18 +116,31 @@ FORMS = (
     ("heading", 0.8, "(?:{0}) (?:public )?licen[cs]e"),
     ("mention", 0.6, "licen[cs]e(?: is| type| name)? (?:{0})"),
 )
-# Texts without this are not looked at further; every license statement of interest has it.
+# Every form but the grant has this in its pattern.
 GATE = "licen"
 
 
+def _whole_words(pattern: str) -> str:
+    return f"(?<= )(?:{pattern})(?= )"
+
+
+def _licenses() -> list[list[str]]:
+    return [[x.strip() for x in line.split(" | ")] for line in LICENSES.strip().splitlines()]
+
+
+def ungated() -> str:
+    """A pattern that every text without ``GATE`` matches if any rule does."""
+    grant = next(pattern for form, _, pattern in FORMS if form == "grant")
+    return _whole_words(grant.format("|".join(names for _, _, names in _licenses())))
+
+
 def rules() -> list[tuple[int, str, str, str, float, bool]]:
     """All rules in order of priority: (priority, label, keyword, pattern, strength, plain)."""
     out = [(label, phrase.split()[0], phrase, 0.8, True) for phrase, label in PLAIN.items()]
     for form in FORMS:
-        for line in LICENSES.strip().splitlines():
-            label, keyword, names = (x.strip() for x in line.split(" | "))
+        for label, keyword, names in _licenses():
             out.append((label, keyword, form[2].format(names), form[1], False))
-    return [(i, label, keyword, f"(?<= )(?:{pattern})(?= )", strength, plain) for i, (label, keyword, pattern, strength, plain) in enumerate(out)]
+    return [(i, label, keyword, _whole_words(pattern), strength, plain) for i, (label, keyword, pattern, strength, plain) in enumerate(out)]
 
 
 def _words(text: Column) -> Column:
@@ -149,7 +165,7 @@ def detections(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     table = spark.createDataFrame(rules(), "priority int, label string, keyword string, pattern string, strength double, plain boolean")
-    texts = docs.select(*_row_key(), _words(F.col("text")).alias("words")).where(F.contains("words", F.lit(GATE)))
+    texts = docs.select(*_row_key(), _words(F.col("text")).alias("words")).where(F.contains("words", F.lit(GATE)) | F.rlike("words", F.lit(ungated())))
     # The rules are a fixed short list, held by every task.
     tried = texts.join(F.broadcast(table), F.contains("words", "keyword") & F.rlike("words", "pattern"))
     pieces = tried.select(

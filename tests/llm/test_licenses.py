@@ -49,3 +49,48 @@ def test_many_rules_in_one_order():
 
 def test_no_documents(spark):
     assert licenses.scan_licenses(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def examples(pattern):
+    """A text for each way through a rule's alternatives, optional parts left out."""
+    from re import _parser as parser
+
+    def ways(items):
+        out = [""]
+        for op, arg in items:
+            name = str(op)
+            if name == "LITERAL":
+                more = [chr(arg)]
+            elif name == "IN":
+                more = [chr(arg[0][1] if str(arg[0][0]) == "LITERAL" else arg[0][1][0])]
+            elif name == "BRANCH":
+                more = [w for branch in arg[1] for w in ways(branch)]
+            elif name == "SUBPATTERN":
+                more = ways(arg[3])
+            elif name == "MAX_REPEAT":
+                more = [w * arg[0] for w in ways(arg[2])] if arg[0] else [""]
+            else:
+                assert name in ("ASSERT", "AT"), name
+                more = [""]
+            out = [a + b for a in out for b in more]
+        return out
+
+    return {f" {w} " for w in ways(parser.parse(pattern))}
+
+
+def test_every_way_to_match_a_rule_passes_the_prefilter():
+    ungated = re.compile(licenses.ungated())
+    for _, label, keyword, pattern, _, _ in licenses.rules():
+        for text in examples(pattern):
+            assert re.search(pattern, text), (label, text)
+            assert keyword in text, (label, keyword, text)
+            assert licenses.GATE in text or ungated.search(text), (label, text)
+
+
+def test_grants_and_names_without_the_usual_words(spark):
+    texts = {
+        "Released under the GPL v3": "gpl-3.0", "distributed under CC BY 4.0": "cc-by-4.0", "Expat license": "mit",
+        "a commercial license": "proprietary", "PNG reference library license": "libpng", "released under pressure": "",
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.labels for r in licenses.scan_licenses(docs).orderBy("doc_id").collect()] == list(texts.values())
