@@ -3,9 +3,10 @@
 Texts are read as lower-case words, parted by anything in ASCII that is not a
 letter or digit. Every license is known by a pattern of names, and each name
 makes one rule per form of statement (``FORMS``): an SPDX tag, a grant, a
-heading and a plain mention. A rule is tried only on texts that hold its
+heading and a plain mention. The wording of common licenses is known as well
+(``WORDING``), so that a license's text needs no title. A rule is tried only on texts that hold its
 keyword, and keywords only on texts that hold what every rule needs: the word
-license, or a grant of a known license without it.
+license, or a grant or wording of a known license without it.
 
 Where detections overlap, one that lies within another is dropped; of two that
 cover the same words the rule of higher priority stays. Phrases of ``PLAIN``
@@ -109,6 +110,41 @@ proprietary | proprietary | proprietary(?: software)?
 proprietary | commercial | commercial
 """
 
+# label | keyword | wording, as a pattern over words; a longer one tells variants of a text apart
+WORDING = """
+mit-0 | permission is hereby granted free of charge | permission is hereby granted free of charge to any person obtaining a copy of this software(?: [^ ]+){0,70}? furnished to do so the software is provided
+ncsa | permission is hereby granted free of charge | permission is hereby granted free of charge to any person obtaining a copy of this software(?: [^ ]+){0,12}? to deal with the software
+mit | permission is hereby granted free of charge | permission is hereby granted free of charge to any person obtaining a copy of this software
+0bsd | distribute this software for any purpose with or without fee is hereby granted | permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted the software is provided
+isc | distribute this software for any purpose with or without fee is hereby granted | permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted
+apache-1.1 | redistribution and use in source and binary forms | redistribution and use in source and binary forms(?: [^ ]+){0,100}? the end user documentation included with the redistribution
+bsd-4-clause | redistribution and use in source and binary forms | redistribution and use in source and binary forms(?: [^ ]+){0,100}? all advertising materials mentioning features or use of this software(?: [^ ]+){0,80}? endorse or promote products
+bsd-3-clause | redistribution and use in source and binary forms | redistribution and use in source and binary forms(?: [^ ]+){0,100}? (?:neither the names? of|the names? of)(?: [^ ]+){0,50}? endorse or promote products
+bsd-2-clause | redistribution and use in source and binary forms | redistribution and use in source and binary forms(?: [^ ]+){0,100}? provided with the distribution this software is provided
+bsd | redistribution and use in source and binary forms | redistribution and use in source and binary forms
+apache-2.0 | except in compliance with the license | you may not use this file except in compliance with the license you may obtain a copy of the license at https? www apache org licenses license 2 0
+apache-2.0 | each contributor hereby grants to you a perpetual | subject to the terms and conditions of this license each contributor hereby grants to you a perpetual worldwide non exclusive no charge royalty free irrevocable
+gpl-2.0-or-later | redistribute it and or modify | redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 2 of the license or at your option any later version
+gpl-3.0-or-later | redistribute it and or modify | redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version
+gpl-2.0-only | redistribute it and or modify | redistribute it and or modify it under the terms of the gnu general public license(?: version 2 as published by the free software foundation| as published by the free software foundation version 2 of the license)
+lgpl-2.1 | redistribute it and or modify | redistribute it and or modify it under the terms of the gnu lesser general public license as published by the free software foundation(?: either)? version 2 1 of the license
+lgpl-3.0 | redistribute it and or modify | redistribute it and or modify it under the terms of the gnu lesser general public license as published by the free software foundation(?: either)? version 3 of the license
+agpl-3.0 | redistribute it and or modify | redistribute it and or modify it under the terms of the gnu affero general public license as published by the free software foundation(?: either)? version 3 of the license
+cc0-1.0 | creativecommons org | creativecommons org publicdomain zero 1 0
+cc-by-nc-nd-4.0 | creativecommons org | creativecommons org licenses by nc nd [1-4] [05]
+cc-by-nc-sa-4.0 | creativecommons org | creativecommons org licenses by nc sa [1-4] [05]
+cc-by-nc-4.0 | creativecommons org | creativecommons org licenses by nc [1-4] [05]
+cc-by-nd-4.0 | creativecommons org | creativecommons org licenses by nd [1-4] [05]
+cc-by-sa-4.0 | creativecommons org | creativecommons org licenses by sa [1-4] [05]
+cc-by-4.0 | creativecommons org | creativecommons org licenses by [1-4] [05]
+cc-by-nc-nd-4.0 | creative commons | creative commons attribution non ?commercial no ?deriv[a-z]* [1-4] [05] (?:international|unported|generic)(?: public)? license
+cc-by-nc-sa-4.0 | creative commons | creative commons attribution non ?commercial share ?alike [1-4] [05] (?:international|unported|generic)(?: public)? license
+cc-by-nc-4.0 | creative commons | creative commons attribution non ?commercial [1-4] [05] (?:international|unported|generic)(?: public)? license
+cc-by-nd-4.0 | creative commons | creative commons attribution no ?deriv[a-z]* [1-4] [05] (?:international|unported|generic)(?: public)? license
+cc-by-sa-4.0 | creative commons | creative commons attribution share ?alike [1-4] [05] (?:international|unported|generic)(?: public)? license
+cc-by-4.0 | creative commons | creative commons attribution [1-4] [05] (?:international|unported|generic)(?: public)? license
+"""
+
 # form, strength of the evidence, pattern around a license's names
 FORMS = (
     ("tag", 1.0, "spdx license identifier (?:{0})"),
@@ -116,7 +152,7 @@ FORMS = (
     ("heading", 0.8, "(?:{0}) (?:public )?licen[cs]e"),
     ("mention", 0.6, "licen[cs]e(?: is| type| name)? (?:{0})"),
 )
-# Every form but the grant has this in its pattern.
+# Every form but the grant, and some of the wording, has this in its pattern.
 GATE = "licen"
 
 
@@ -124,21 +160,23 @@ def _whole_words(pattern: str) -> str:
     return f"(?<= )(?:{pattern})(?= )"
 
 
-def _licenses() -> list[list[str]]:
-    return [[x.strip() for x in line.split(" | ")] for line in LICENSES.strip().splitlines()]
+def _lines(table: str) -> list[list[str]]:
+    return [[x.strip() for x in line.split(" | ")] for line in table.strip().splitlines()]
 
 
 def ungated() -> str:
     """A pattern that every text without ``GATE`` matches if any rule does."""
     grant = next(pattern for form, _, pattern in FORMS if form == "grant")
-    return _whole_words(grant.format("|".join(names for _, _, names in _licenses())))
+    wording = dict.fromkeys(keyword for _, keyword, _ in _lines(WORDING))
+    return _whole_words("|".join([grant.format("|".join(names for _, _, names in _lines(LICENSES))), *wording]))
 
 
 def rules() -> list[tuple[int, str, str, str, float, bool]]:
     """All rules in order of priority: (priority, label, keyword, pattern, strength, plain)."""
     out = [(label, phrase.split()[0], phrase, 0.8, True) for phrase, label in PLAIN.items()]
+    out += [(label, keyword, wording, 0.9, False) for label, keyword, wording in _lines(WORDING)]
     for form in FORMS:
-        for label, keyword, names in _licenses():
+        for label, keyword, names in _lines(LICENSES):
             out.append((label, keyword, form[2].format(names), form[1], False))
     return [(i, label, keyword, _whole_words(pattern), strength, plain) for i, (label, keyword, pattern, strength, plain) in enumerate(out)]
 

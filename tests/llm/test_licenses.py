@@ -67,7 +67,7 @@ def examples(pattern):
                 more = [w for branch in arg[1] for w in ways(branch)]
             elif name == "SUBPATTERN":
                 more = ways(arg[3])
-            elif name == "MAX_REPEAT":
+            elif name in ("MAX_REPEAT", "MIN_REPEAT"):
                 more = [w * arg[0] for w in ways(arg[2])] if arg[0] else [""]
             else:
                 assert name in ("ASSERT", "AT"), name
@@ -94,3 +94,21 @@ def test_grants_and_names_without_the_usual_words(spark):
     }
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     assert [r.labels for r in licenses.scan_licenses(docs).orderBy("doc_id").collect()] == list(texts.values())
+
+
+def test_license_texts_without_a_title(spark):
+    grant = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction"
+    bsd = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:
+        1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+        2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution. """
+    names = "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software. "
+    isc = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice appears."
+    notice = "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."
+    apache = "you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"
+    texts = {
+        grant: "mit", bsd + "THIS SOFTWARE IS PROVIDED": "bsd-2-clause", bsd + names + "THIS SOFTWARE IS PROVIDED": "bsd-3-clause", bsd[:60]: "bsd", isc: "isc",
+        notice: "gpl,gpl-3.0-or-later", apache: "apache-2.0", "https://creativecommons.org/licenses/by-sa/4.0/": "cc-by-sa-4.0",
+        "under a Creative Commons Attribution-NonCommercial 4.0 International License": "cc-by-nc-4.0",
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.labels for r in licenses.scan_licenses(docs).orderBy("doc_id").collect()] == list(texts.values())
