@@ -3,9 +3,11 @@
 A BPE vocabulary builds pieces by merging neighbours, best merge first. With
 dropout, each candidate merge is skipped with a given chance when its turn on
 the agenda comes, so a word is cut in several ways and a model trained on the
-pieces sees more of its parts. A hash of seed, variant, word and position
-decides, not a random generator: a lost task that runs again writes the same
-pieces, and another seed gives another segmentation. Without dropout the pieces
+pieces sees more of its parts. A hash of seed, document, the word's place in it
+and the merge's place in the word decides, not a random generator: a lost task
+that runs again writes the same pieces, and another seed gives another
+segmentation. Every occurrence of a word is cut on its own; only its merges
+without dropout are remembered, and stand if none of them is skipped. Without dropout the pieces
 are the vocabulary's standard ones.
 
 Spaces belong to the piece after them, and characters without a piece become
@@ -18,6 +20,7 @@ from __future__ import annotations
 import os
 import re
 from heapq import heapify, heappop, heappush
+from itertools import chain
 from typing import NamedTuple
 from zlib import crc32
 
@@ -26,11 +29,11 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 
-from callscope.llm.text import each_batch, id_and_text
+from callscope.llm.text import each_batch, id_and_text, mix
 
 # Merges never reach over the end of a word: spaces, then anything but spaces.
 CHUNK = re.compile(r" *[^ ]+| +")
-# Segmented chunks that a worker process remembers for each variant.
+# Chunks whose merges without dropout a worker process remembers.
 REMEMBERED = 300_000
 # Longest chunk that is merged together with others, and how many are at a time.
 SHORT, TOGETHER = 64, 20_000
@@ -90,24 +93,60 @@ def load_vocabulary(path: str | None = None) -> Vocabulary:
 
 
 class Segments(dict):
-    """Piece ids of chunks of text, as bytes."""
+    """Cuts chunks of text into pieces.
+
+    Holds the number of each known chunk. By number, ``pieces`` has its piece
+    ids without dropout, as bytes, and ``marks``, cut at ``bounds``, the merges
+    that lead to them.
+    """
 
     def __init__(self, vocabulary: Vocabulary, dropout: float, key: int):
         super().__init__()
         self.vocabulary, self.skip, self.key = vocabulary, int(dropout * 2**32), key
+        self.forget()
+
+    def forget(self) -> None:
+        self.clear()
+        self.pieces, self.marks, self.bounds = [], np.zeros(0, np.uint64), np.zeros(1, np.int64)
 
     def learn(self, chunks: set[str]) -> None:
-        """Work out the chunks that are not known yet."""
+        """Work out the merges without dropout of chunks that are not known yet."""
         if len(self) >= REMEMBERED:
-            self.clear()
-        short = []
-        for chunk in chunks.difference(self):
-            if len(chunk) <= SHORT:
-                short.append(chunk)
-            else:
-                self[chunk] = self.piece_ids(self.merge(chunk))
-        for i in range(0, len(short), TOGETHER):
-            self.update(zip(short[i:i + TOGETHER], self.merge_together(short[i:i + TOGETHER])))
+            self.forget()
+        new, marks, counts = list(chunks.difference(self)), [self.marks], []
+        for i in range(0, len(new), TOGETHER):
+            part, merges = new[i:i + TOGETHER], [(np.zeros(0, np.int64), np.zeros(0, np.uint64))]
+            self.update(zip(part, range(len(self.pieces), len(self.pieces) + len(part))))
+            self.pieces += self.merge_together(part, merges=merges)
+            owners, found = (np.concatenate(x) for x in zip(*merges))
+            marks.append(found[np.argsort(owners, kind="stable")])
+            counts.append(np.bincount(owners, minlength=len(part)))
+        if new:
+            self.marks = np.concatenate(marks)
+            self.bounds = np.append(self.bounds, self.bounds[-1] + np.cumsum(np.concatenate(counts)))
+
+    def skipped(self, keys: np.ndarray, marks: np.ndarray) -> np.ndarray:
+        """Whether dropout skips merges, given the keys of their chunks."""
+        return ((keys ^ marks) * np.uint64(0xC2B2AE35) >> np.uint64(7) & np.uint64(0xFFFFFFFF)) < self.skip
+
+    def cut(self, chunks: list[str], keys: np.ndarray) -> list[bytes]:
+        """Piece ids of each chunk, with dropout by its own key."""
+        self.learn({c for c in chunks if len(c) <= SHORT})
+        number = np.fromiter((self.get(c, -1) for c in chunks), np.int64, len(chunks))
+        out = [self.pieces[n] if n >= 0 else b"" for n in number.tolist()]
+        for i in np.flatnonzero(number < 0).tolist():
+            out[i] = self.piece_ids(self.merge(chunks[i], int(keys[i])))
+        if self.skip:
+            begins = self.bounds[number]
+            sizes = np.where(number < 0, 0, self.bounds[np.minimum(number + 1, len(self.bounds) - 1)] - begins)
+            owners = np.repeat(np.arange(len(chunks)), sizes)
+            marks = self.marks[np.arange(len(owners)) + np.repeat(begins - (np.cumsum(sizes) - sizes), sizes)]
+            again = np.unique(owners[self.skipped(keys[owners], marks)])
+            for at in range(0, len(again), TOGETHER):
+                part = again[at:at + TOGETHER]
+                for i, pieces in zip(part.tolist(), self.merge_together([chunks[i] for i in part.tolist()], keys[part])):
+                    out[i] = pieces
+        return out
 
     def piece_ids(self, pieces: list[str]) -> bytes:
         """Ids of pieces; a character without one becomes its bytes."""
@@ -124,15 +163,18 @@ class Segments(dict):
         at = np.minimum(np.searchsorted(v.pairs, wanted), len(v.pairs) - 1)
         return np.where(v.pairs[at] == wanted, v.pair_ranks[at], APART), v.merged[at]
 
-    def merge_together(self, chunks: list[str]) -> list[bytes]:
+    def merge_together(self, chunks: list[str], keys: np.ndarray | None = None, merges: list | None = None) -> list[bytes]:
         """What ``merge`` finds, as piece ids, for many chunks at once.
 
-        Every turn takes the best candidate of each chunk from its agenda.
+        Every turn takes the best candidate of each chunk from its agenda. If
+        ``merges`` is given, none is skipped, and each turn's are added to it:
+        the places of their chunks and their marks.
         """
         v = self.vocabulary
         codes = np.frombuffer("".join(chunks).encode("utf-32-le"), np.uint32)
         sizes = np.fromiter(map(len, chunks), np.int64, len(chunks))
-        keys = np.fromiter((crc32(c.encode(), self.key) for c in chunks), np.uint64, len(chunks))
+        keys = np.zeros(len(chunks), np.uint64) if keys is None else keys
+        owners = np.arange(len(chunks))
         firsts = np.cumsum(sizes) - sizes
         # pieces: the id of the piece that starts at each character, -1 if none does.
         pieces = v.chars[codes]
@@ -146,9 +188,13 @@ class Segments(dict):
             open_ = best >> 32 < APART
             keep = np.repeat(open_, counts)
             at = best[open_] & 0xFFFFFFFF
-            keys, origins, counts = keys[open_], origins[open_], counts[open_]
+            keys, owners, origins, counts = keys[open_], owners[open_], origins[open_], counts[open_]
             mark = (starts[at] - origins).astype(np.uint64) * np.uint64(0x9E3779B1) + (ends[at + 1] - origins).astype(np.uint64) * np.uint64(0x85EBCA6B)
-            taken = ((keys ^ mark) * np.uint64(0xC2B2AE35) >> np.uint64(7) & np.uint64(0xFFFFFFFF)) >= self.skip
+            if merges is None:
+                taken = ~self.skipped(keys, mark)
+            else:
+                taken = np.ones(len(at), bool)
+                merges.append((owners, mark))
             ranks[at[~taken]] = APART
             at = at[taken]
             pieces[starts[at]], pieces[starts[at + 1]] = merged[at], -1
@@ -169,10 +215,9 @@ class Segments(dict):
         data = out.tobytes()
         return [data[a:b] for a, b in zip(cuts, cuts[1:])]
 
-    def merge(self, chunk: str) -> list[str]:
+    def merge(self, chunk: str, key: int = 0) -> list[str]:
         """Merge characters to pieces, best rank first and leftmost of equals."""
         ranks, skip, n = self.vocabulary.ranks, self.skip, len(chunk)
-        key = crc32(chunk.encode(), self.key)
         # ends[i]: where the piece that starts at i ends; 0 if none starts there. before[i]: start of the piece that ends at i.
         ends, before = list(range(1, n + 1)), list(range(-1, n))
         agenda = [(ranks[p], i, i + 1, i + 2) for i in range(n - 1) if (p := chunk[i:i + 2]) in ranks]
@@ -192,28 +237,33 @@ class Segments(dict):
 
 
 # What a worker process remembers from one task to the next; only the last encoding's.
-_worker: dict[tuple, list[Segments]] = {}
+_worker: dict[tuple, Segments] = {}
 
 
-def _remembered(vocabulary: Vocabulary, dropout: float, seed: int, variants: int) -> list[Segments]:
-    """The segments of each variant, kept for later tasks of the same job."""
-    key = id(vocabulary), dropout, seed, variants
+def _remembered(vocabulary: Vocabulary, dropout: float, seed: int) -> Segments:
+    """The known chunks, kept for later tasks of the same job."""
+    key = id(vocabulary), dropout, seed
     if key not in _worker:
         _worker.clear()
-        _worker[key] = [Segments(vocabulary, dropout, crc32(b"%d %d" % (seed, v))) for v in range(variants)]
+        _worker[key] = Segments(vocabulary, dropout, crc32(b"%d" % seed))
     return _worker[key]
 
 
-def encode_text(text: str, segments: Segments) -> bytes:
+def encode_text(text: str, segments: Segments, name: str = "") -> bytes:
     """Piece ids of a text as 32-bit integers; a space goes before its first word."""
-    return encode_texts([text], segments)[0]
+    return encode_texts([text], segments, [name])[0]
 
 
-def encode_texts(texts: list[str], segments: Segments) -> list[bytes]:
-    """Piece ids of each text; all their new chunks are worked out together."""
+def encode_texts(texts: list[str], segments: Segments, names: list[str]) -> list[bytes]:
+    """Piece ids of each text, with dropout by its name and the place of each chunk."""
     chunks = [CHUNK.findall(" " + text) if text else [] for text in texts]
-    segments.learn(set().union(*chunks))
-    return [b"".join(map(segments.__getitem__, c)) for c in chunks]
+    sizes = np.array([len(c) for c in chunks], np.int64)
+    bounds = np.append(0, np.cumsum(sizes))
+    own = np.array([crc32(name.encode(), segments.key) for name in names], np.uint64) << np.uint64(32)
+    places = np.arange(bounds[-1]) - np.repeat(bounds[:-1], sizes)
+    keys = mix(np.repeat(own, sizes) + places.astype(np.uint64)) & np.uint64(0xFFFFFFFF)
+    pieces = segments.cut(list(chain.from_iterable(chunks)), keys)
+    return [b"".join(pieces[a:b]) for a, b in zip(bounds.tolist(), bounds[1:].tolist())]
 
 
 def decode_ids(ids: np.ndarray, vocabulary: Vocabulary) -> str:
@@ -225,33 +275,25 @@ def decode_ids(ids: np.ndarray, vocabulary: Vocabulary) -> str:
     return vocabulary.content[places].tobytes()[1:].decode()
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, dropout: float = 0.1, seed: int = 0, variants: int = 4) -> DataFrame:
-    """doc_id, pieces (ids) and lossless (whether decoding them gave the text back).
-
-    Within one seed a word has up to ``variants`` segmentations, dealt out over
-    the documents.
-    """
+def encode(docs: DataFrame, vocabulary: Vocabulary, dropout: float = 0.1, seed: int = 0) -> DataFrame:
+    """doc_id, pieces (ids) and lossless (whether decoding them gave the text back)."""
     held = docs.sparkSession.sparkContext.broadcast(vocabulary)
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def run(batches):
-        known = _remembered(held.value, dropout, seed, variants)
+        known = _remembered(held.value, dropout, seed)
 
         def work(batch: pa.RecordBatch) -> pa.RecordBatch:
-            texts, parts = batch["text"].to_pylist(), [b""] * batch.num_rows
-            variant = [crc32(str(doc_id).encode()) % variants for doc_id in batch["doc_id"]]
-            for v, segments in enumerate(known):
-                mine = [i for i, x in enumerate(variant) if x == v]
-                for i, part in zip(mine, encode_texts([texts[i] for i in mine], segments)):
-                    parts[i] = part
+            texts = batch["text"].to_pylist()
+            parts = encode_texts(texts, known, [str(doc_id) for doc_id in batch["doc_id"]])
             same = [decode_ids(np.frombuffer(p, np.int32), held.value) == t for p, t in zip(parts, texts)]
             offsets = np.append(0, np.cumsum([len(p) // 4 for p in parts])).astype(np.int32)
             pieces = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(parts), np.int32)))
             return pa.record_batch({"doc_id": batch["doc_id"], "pieces": pieces, "lossless": pa.array(same, pa.bool_())})
 
         for batch in batches:
-            for start in range(0, batch.num_rows, 1000):
-                yield work(batch.slice(start, 1000))
+            for start in range(0, batch.num_rows, 250):
+                yield work(batch.slice(start, 250))
 
     return id_and_text(docs).mapInArrow(run, f"doc_id {kind}, pieces array<int>, lossless boolean")
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 
 import sentencepiece
 from hypothesis import given, settings
@@ -47,3 +48,13 @@ def test_seeds_vary_pieces_and_runs_repeat(spark):
     assert encoded.where("not lossless").count() == 0
     assert {r.doc_id: r.text for r in md.decode(encoded, VOCABULARY).collect()} == {**{i: t or "" for i, t in enumerate(ODD)}, None: "no id"}
     assert md.encode(docs.limit(0), VOCABULARY).collect() == []
+
+
+def test_each_occurrence_of_a_word_is_cut_on_its_own(spark):
+    """Made-up text of one word. The standard form is left if no merge is skipped, and by some other ways."""
+    docs = spark.createDataFrame([(1, " ".join(["international"] * 4000))], "doc_id long, text string")
+    pieces = md.encode(docs, VOCABULARY, 0.1).first().pieces
+    text = [VOCABULARY.content[VOCABULARY.bounds[i]:VOCABULARY.bounds[i + 1]].tobytes().decode() for i in pieces]
+    words = Counter("|".join(text).replace("| ", "\n ").split("\n"))
+    assert words.total() == 4000 and len(words) > 20
+    assert 0.9 ** len("international") < words[" international"] / 4000 < 0.9
