@@ -123,6 +123,7 @@ def weigh_contexts(sequences: DataFrame) -> DataFrame:
                 .withColumn("share", 1 / (1 + F.exp(-gap)))
             )
         levels.append(level.select("context", "node", "zeros", "ones", "weighted", "share").checkpoint())
+    # Contexts are too many to be held by every task, so the joins merge sorted rows.
     # From the shortest context on: what is settled so far, the share still open, and the last estimate met.
     chance = (ones + 0.5) / (zeros + ones + 1)
     mixed = None
@@ -131,7 +132,7 @@ def weigh_contexts(sequences: DataFrame) -> DataFrame:
             level = level.withColumn("settled", F.lit(0.0)).withColumn("open", F.lit(1.0)).withColumn("last", F.lit(0.5))
         else:
             above = mixed.withColumnRenamed("context", "shorter")
-            level = level.withColumn("shorter", F.col("context").bitwiseAND((1 << 8 * (depth - 1)) - 1)).join(above, ["shorter", "node"])
+            level = level.withColumn("shorter", F.col("context").bitwiseAND((1 << 8 * (depth - 1)) - 1)).join(above.hint("merge"), ["shorter", "node"])
         met = zeros + ones > 0
         mixed = level.select(
             "context", "node",
@@ -141,7 +142,7 @@ def weigh_contexts(sequences: DataFrame) -> DataFrame:
         )
     one = mixed.select("context", "node", (F.col("settled") + F.col("open") * F.col("last")).alias("one"))
     taken = F.when(F.col("bit") == 1, F.col("one")).otherwise(1 - F.col("one"))
-    return decisions.join(one, ["context", "node"]).groupBy("key").agg(F.sum(F.log10(taken)).alias("value"))
+    return decisions.join(one.hint("merge"), ["context", "node"]).groupBy("key").agg(F.sum(F.log10(taken)).alias("value"))
 
 
 def sum_values(texts: DataFrame, tables: dict[str, tuple[DataFrame, Keys]], held: int = HELD) -> DataFrame:
