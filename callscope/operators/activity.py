@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from callscope.functions.calendar import call_date, month_start
-from callscope.functions.numeric import COST_SCALE, scaled_units
+from callscope.functions.numeric import COST_SCALE, unit_sum
 from callscope.operators.marts import customer_daily_usage
 
 COST_UNIT = float(10**COST_SCALE)
@@ -43,7 +43,7 @@ def customer_sessions(calls: DataFrame, gap_minutes: int = 30) -> DataFrame:
             F.collect_set("model").alias("models"),
             F.sum("csat_score").alias("csat_sum"),
             F.count("csat_score").alias("csat_n"),
-            F.sum(scaled_units("cost_usd", COST_SCALE)).alias("units"),
+            unit_sum("cost_usd", COST_SCALE).alias("units"),
         )
     )
     by_customer = Window.partitionBy("customer_id").orderBy("session_start")
@@ -100,10 +100,10 @@ def peak_concurrency(calls: DataFrame) -> DataFrame:
 def fallback_recovery(attempts: DataFrame) -> DataFrame:
     """Per model first tried: failed requests, those that retries recovered, and the cost of retries."""
     once = attempts.select("request_id", "attempt_no", "model", "is_success", "cost_usd").distinct()
-    attempt = F.struct("attempt_no", "model", "is_success", scaled_units("cost_usd", COST_SCALE).alias("units"))
+    attempt = F.struct("attempt_no", "model", "is_success", (F.col("cost_usd") * COST_UNIT).cast("decimal(27,6)").alias("units"))
     requests = once.groupBy("request_id").agg(
         F.min(attempt).alias("first"), F.max(attempt).alias("last"), F.count(F.lit(1)).alias("n"),
-        F.sum(scaled_units("cost_usd", COST_SCALE)).alias("units"),
+        unit_sum("cost_usd", COST_SCALE).alias("units"),
     )
     failed, lost = F.col("first.is_success") == 0, F.col("last.is_success") == 0
     counts = requests.groupBy(F.col("first.model").alias("model")).agg(

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callscope.functions.calendar import call_date
-from callscope.functions.numeric import COST_SCALE, LATENCY_SCALE, pct_change, scaled_units
+from callscope.functions.numeric import COST_SCALE, LATENCY_SCALE, pct_change, unit_sum
 
 def _change_pct() -> F.Column:
     return pct_change("treatment_value", "baseline_value")
@@ -64,11 +64,11 @@ def model_day_totals(calls: DataFrame) -> DataFrame:
         .groupBy("model", call_date("timestamp").alias("date"))
         .agg(
             F.count(F.lit(1)).alias("calls"),
-            F.sum(scaled_units("latency_ms", LATENCY_SCALE)).alias("latency_units"),
+            unit_sum("latency_ms", LATENCY_SCALE).alias("latency_units"),
             F.count("latency_ms").alias("latency_n"),
             F.sum("csat_score").alias("csat_sum"),
             F.count("csat_score").alias("csat_n"),
-            F.sum(scaled_units("cost_usd", COST_SCALE)).alias("cost_units"),
+            unit_sum("cost_usd", COST_SCALE).alias("cost_units"),
             F.count_if(F.col("is_success") == 0).alias("failed"),
         )
     )

@@ -22,7 +22,7 @@ from callscope.functions.numeric import (
     exact_sum,
     integer_mean,
     numpy_round,
-    scaled_units,
+    unit_sum,
 )
 from callscope.sources.schemas import CUSTOMER_PROFILES, MODEL_EXPERIMENTS
 from callscope.sources.tables import conform
@@ -92,7 +92,7 @@ def usage_aggregates(calls: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("calls"),
             F.sum("total_tokens").alias("tokens"),
-            F.sum(scaled_units("cost_usd", COST_SCALE)).alias("cost_units"),
+            unit_sum("cost_usd", COST_SCALE).alias("cost_units"),
             F.sum("csat_score").alias("csat_sum"),
             F.count("csat_score").alias("csat_n"),
             F.sum("is_success").alias("success"),

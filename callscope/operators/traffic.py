@@ -18,7 +18,7 @@ from callscope.functions.numeric import (
     exact_mean,
     exact_sum,
     integer_mean,
-    scaled_units,
+    unit_sum,
 )
 from callscope.operators.marts import DAILY_MODEL_METRICS_SQL
 
@@ -127,7 +127,7 @@ def model_share_by_month(calls: DataFrame) -> DataFrame:
         .groupBy(month_start(call_date("timestamp")).alias("month"), "model")
         .agg(
             F.count(F.lit(1)).alias("calls"),
-            F.coalesce(F.sum(scaled_units("cost_usd", COST_SCALE)), F.lit(0)).alias("units"),
+            F.coalesce(unit_sum("cost_usd", COST_SCALE), F.lit(0)).alias("units"),
         )
     )
     month = Window.partitionBy("month")

@@ -34,6 +34,12 @@ def test_exact_sum_is_independent_of_order_and_partitioning(spark):
         assert got == expected
 
 
+def test_sums_keep_finer_decimals_than_the_unit(spark):
+    df = spark.createDataFrame([(4e-7, 12.34)] * 10_000 + [(None, None)], "cost double, latency double")
+    row = df.agg(numeric.exact_sum("cost", 6), numeric.exact_mean("cost", 6), numeric.exact_mean("latency", 1), numeric.weighted_mean("latency", F.lit(3), 1)).first()
+    assert [round(v, 12) for v in row] == [0.004, 4e-7, 12.34, 12.34]
+
+
 def test_weighted_mean_and_pearson(spark):
     df = spark.createDataFrame(
         [(4.5, 2, 1.0, 2.0), (3.25, 6, 2.0, 4.1), (None, 9, 3.0, 6.2), (5.0, None, 4.0, 7.9)],
