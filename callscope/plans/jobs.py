@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from callscope.operators import (
+    accounts,
     activity,
     approx,
     customers,
@@ -428,3 +429,20 @@ def customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
     out = _out(spark, "customer_history")
     activity.customer_history(Sources(spark, source_dir).profile_exports).write.parquet(out)
     return spark.read.parquet(out)
+
+
+# Accounts over time ----------------------------------------------------------------------
+
+
+def customer_health_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = Sources(spark, source_dir)
+    return accounts.customer_health_scores(src.calls, src.profiles)
+
+
+def churn_survival(spark: SparkSession, source_dir: str) -> DataFrame:
+    return accounts.churn_survival(Sources(spark, source_dir).profile_exports)
+
+
+def plan_at_call(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = Sources(spark, source_dir)
+    return accounts.plan_at_call(src.calls, src.profile_exports)
