@@ -18,16 +18,18 @@ from callscope.operators import (
     activity,
     approx,
     customers,
+    effects,
     enrich,
     experiments,
     interventions,
     learning,
+    levels,
     marts,
     quality,
     reports,
     traffic,
 )
-from callscope.plans import pipeline
+from callscope.plans import billing, daily_load, pipeline
 from callscope.session import job_dir, new_run_id
 from callscope.sources import landing, schemas
 from callscope.sources.files import read_parquet_or_empty
@@ -446,3 +448,43 @@ def churn_survival(spark: SparkSession, source_dir: str) -> DataFrame:
 def plan_at_call(spark: SparkSession, source_dir: str) -> DataFrame:
     src = Sources(spark, source_dir)
     return accounts.plan_at_call(src.calls, src.profile_exports)
+
+
+# Effects and lasting shifts ----------------------------------------------------------------
+
+
+def experiment_confidence(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = Sources(spark, source_dir)
+    return effects.experiment_confidence(src.experiments, src.calls)
+
+
+def routing_effect(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = Sources(spark, source_dir)
+    return effects.routing_effect(src.calls, src.rates)
+
+
+def retry_paths(spark: SparkSession, source_dir: str) -> DataFrame:
+    return effects.retry_paths(Sources(spark, source_dir).attempts)
+
+
+def latency_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store a latency summary per date and model, and derive all periods from the stored ones."""
+    out = _out(spark, "latency_summaries")
+    levels.latency_summaries(Sources(spark, source_dir).calls).write.parquet(out)
+    return levels.latency_rollup(spark.read.parquet(out))
+
+
+def model_change_points(spark: SparkSession, source_dir: str) -> DataFrame:
+    return levels.model_change_points(_daily(spark, source_dir))
+
+
+# Loads and invoices ----------------------------------------------------------------------
+
+
+def load_landed_calls(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = Sources(spark, source_dir)
+    return daily_load.load_landed_calls(spark, src.csv_drops, src.calls, _out(spark, "daily_load"))
+
+
+def monthly_invoices(spark: SparkSession, source_dir: str) -> DataFrame:
+    return billing.issue_invoices(spark, Sources(spark, source_dir).calls, _out(spark, "invoices"))

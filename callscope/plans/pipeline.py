@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import hashlib
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from callscope.operators import interventions, marts, reports
 from callscope.session import job_dir
@@ -43,10 +45,18 @@ def curate_warehouse(spark: SparkSession, source_dir: str, output_root: str) ->
 
 
 def curate_csv_files(spark: SparkSession, calls: str, profiles: str, experiments: str, output_root: str) -> DataFrame:
-    """``curate_warehouse`` over CSV files with a header; the call log has no ``received_at``."""
-    return write_curated(
-        read_calls_csv(spark, calls, with_arrival=False), read_profiles_csv(spark, profiles), read_experiments_csv(spark, experiments), output_root
-    )
+    """``curate_warehouse`` over CSV files with a header; the call log has no ``received_at``.
+
+    Also returns ``total_calls``, the calls that each table accounts for (null
+    for the experiments), to compare with the files. The calls are parsed once
+    and kept as Parquet for the tables built from them.
+    """
+    parsed = f"{output_root}/parsed_calls"
+    write_parquet(read_calls_csv(spark, calls, with_arrival=False), parsed)
+    received = write_curated(read_parquet(spark, parsed), read_profiles_csv(spark, profiles), read_experiments_csv(spark, experiments), output_root)
+    counted = {"fact_daily_model_metrics": "total_calls", "dim_customer_usage": "total_calls", "fact_usecase_performance": "calls"}
+    totals = [read_parquet(spark, f"{output_root}/{name}").agg(F.lit(name).alias("table_name"), F.coalesce(F.sum(column), F.lit(0)).alias("total_calls")) for name, column in counted.items()]
+    return received.join(reduce(DataFrame.union, totals), "table_name", "left")
 
 
 def write_curated(calls: DataFrame, profiles: DataFrame, experiments: DataFrame, output_root: str) -> DataFrame:

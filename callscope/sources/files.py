@@ -9,6 +9,7 @@ reports and are counted by reading them back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from callscope.sources import schemas
@@ -18,26 +19,35 @@ from callscope.sources.tables import conform
 # arrival times keep their microseconds through a round trip.
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 
-# CSV options shared by the readers and writers: a header line, an empty
-# field is null, double-quoted fields with doubled quotes inside.
-CSV_READ_OPTIONS = {
+# CSV options shared by the readers and writers: a header line, double-quoted
+# fields with doubled quotes inside, and spaces kept. An empty field is null and
+# a quoted empty one is an empty text.
+CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
     "nullValue": "",
-    "emptyValue": "",
-    "mode": "FAILFAST",
+    "emptyValue": '""',
     "timestampNTZFormat": TIMESTAMP_FORMAT,
     "dateFormat": "yyyy-MM-dd",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# What a quoted empty field reads as at first: Spark takes an empty text for a
+# null. Two code points that are no characters, so no text consists of them.
+EMPTY_MARK = "\uffff\ufffe"
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read CSV files with a header against a declared schema (no inference)."""
-    df = spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path)
-    return conform(df, schema)
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, line_breaks: bool = True) -> DataFrame:
+    """Read CSV files with a header against a declared schema (no inference).
+
+    Fields may hold line breaks, so each file is read by one task; with
+    ``line_breaks`` false, large files are split.
+    """
+    options = CSV_OPTIONS | {"emptyValue": EMPTY_MARK, "mode": "FAILFAST"} | ({"multiLine": "true", "lineSep": "\n"} if line_breaks else {})
+    df = conform(spark.read.options(**options).schema(schema).csv(path), schema)
+    texts = {f.name: F.when(F.col(f.name) == EMPTY_MARK, "").otherwise(F.col(f.name)) for f in schema if isinstance(f.dataType, T.StringType)}
+    return df.withColumns(texts)
 
 
 def read_calls_csv(spark: SparkSession, path: str, with_arrival: bool = True) -> DataFrame:
@@ -75,19 +85,8 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> int:
     whose size is bounded (a few rows per model, month or use case).
     """
     out = df.coalesce(1) if single_file else df
-    (
-        out.write.mode("overwrite")
-        .option("header", "true")
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("nullValue", "")
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .option("timestampNTZFormat", TIMESTAMP_FORMAT)
-        .option("dateFormat", "yyyy-MM-dd")
-        .csv(path)
-    )
-    return df.sparkSession.read.option("header", "true").csv(path).count()
+    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    return df.sparkSession.read.options(**CSV_OPTIONS, multiLine="true", lineSep="\n").csv(path).count()
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -82,6 +82,11 @@ FACT_USECASE_PERFORMANCE = _schema(
     "avg_csat double, success_rate double"
 )
 
+INVOICES = _schema(
+    "invoice_month date, customer_id bigint, model string, calls bigint, late_calls bigint, "
+    "unpriced_calls bigint, amount_usd double"
+)
+
 INPUT_TABLES = {
     "inference_logs": INFERENCE_LOGS,
     "customer_profiles": CUSTOMER_PROFILES,
