@@ -52,7 +52,7 @@ def plain_scores(rows):
     return [sum(math.log10(p if bit else 1 - p) for contexts, node, bit in steps(text) for p in [chance(contexts, node)]) for _, text, _ in rows]
 
 
-@pytest.mark.parametrize("held", [lm.HELD, 0])
+@pytest.mark.parametrize("held", [lm.HELD, 60])
 def test_scores_equal_the_plain_model(spark, held):
     docs = spark.createDataFrame(ROWS, "doc_id long, text string, score int").repartition(3)
     got = {r.doc_id: r for r in lm.score_texts(docs, F.col("score") == 1, held).collect()}
