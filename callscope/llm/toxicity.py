@@ -5,9 +5,10 @@ Each sentence gets a probability from the words it holds and how they begin,
 and the document's is that of at least one toxic sentence (noisy-or). Fitting that to document
 labels teaches the sentence scores, which then point at offending sentences.
 
-The model is fitted on at most ``rows`` labelled documents of each label, of at
-most ``MOST_BYTES`` bytes each; every whole text is scored. A text without
-words, and a null one, has the score 0.
+The model is fitted on the whole texts of at most ``rows`` labelled documents of
+each label. Tasks read them; only counts of features that tell the labels apart
+leave the tasks. Every whole text is scored. A text without words, and a null
+one, has the score 0. Repeated rows are scored alike, and other columns ignored.
 """
 
 from __future__ import annotations
@@ -16,13 +17,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callscope.llm.labels import labelled_sample
 from callscope.llm.text import IS_MARK, LOWER, U64, Words, each_batch, id_and_text, range_hashes, split_words, utf8
+from callscope.session import ensure_checkpoint_dir
 
-MOST_BYTES = 20_000
 # Documents of the sample in which a word must occur to get a weight.
 LEAST_DOCS = 3
 # Standard errors by which a word's share of documents must differ between the labels.
@@ -79,62 +81,103 @@ def _logistic(z: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(z, -40, 40)))
 
 
-def fit_noisy_or(found: Sentences, label: np.ndarray, weight: np.ndarray, steps: int = 300, rate: float = 0.1) -> ToxicityModel:
-    """Fit word weights so that the noisy-or of sentences matches the documents' labels."""
-    n_words, width = found.features.shape
-    vocabulary, place = np.unique(found.features.ravel(), return_inverse=True)
-    both = np.bincount(label, minlength=2)[:2]
-    if not len(vocabulary) or not both.all():
-        return ToxicityModel(vocabulary[:0], np.zeros(0), 40.0 if both[1] else -40.0)
-    # Only features whose share of documents differs clearly between the labels can tell them apart.
-    doc = np.repeat(np.arange(len(label)), np.diff(found.words.offsets) * width)
-    cells = np.unique(doc * len(vocabulary) + place)
-    in_docs = np.stack([np.bincount(cells[label[cells // len(vocabulary)] == k] % len(vocabulary), minlength=len(vocabulary)) for k in (0, 1)])
-    share = in_docs.sum(axis=0) / len(label)
-    apart = np.abs(in_docs[1] / both[1] - in_docs[0] / both[0]) / np.sqrt(share * (1 - share) * (1 / both).sum() + 1e-12)
-    used = (in_docs.sum(axis=0) >= LEAST_DOCS) & (apart >= LEAST_APART)
-    number = np.cumsum(used) - 1
-    vocabulary, known = vocabulary[used], np.flatnonzero(used[place])
-    # A feature counts once in a sentence.
-    sentence = np.repeat(np.arange(len(found.starts)), np.diff(np.append(found.starts, n_words)) * width)
-    size = max(len(vocabulary), 1)
-    cells = np.unique(sentence[known] * size + number[place[known]])
-    row, column = cells // size, cells % size
-    n, n_docs = len(found.starts), len(label)
-    of = np.repeat(np.arange(n_docs), np.diff(found.offsets))
-    weight = weight / weight.sum()
-    w, bias = np.zeros(len(vocabulary)), -4.0
+class Sample(NamedTuple):
+    """Labelled documents as sentences with known features.
+
+    ``document`` and ``times`` are those of each kind of sentence: one that
+    holds features stands for itself, and one row for all others of a document.
+    ``sentence`` and ``feature`` go together, one pair for each feature of a
+    sentence.
+    """
+
+    label: np.ndarray
+    weight: np.ndarray
+    document: np.ndarray
+    times: np.ndarray
+    sentence: np.ndarray
+    feature: np.ndarray
+
+
+def fit_noisy_or(features: np.ndarray, sample: Sample, steps: int = 300, rate: float = 0.1) -> ToxicityModel:
+    """Fit feature weights so that the noisy-or of sentences matches the documents' labels."""
+    label, weight, document, times, row, column = sample
+    n, n_docs, weight = len(document), len(label), weight / weight.sum()
+    w, bias = np.zeros(len(features)), -4.0
     m, v = np.zeros(len(w) + 1), np.zeros(len(w) + 1)
     for t in range(1, steps + 1):
         p = _logistic(bias + np.bincount(row, w[column], n))
-        clean = np.exp(np.bincount(of, np.log1p(-np.minimum(p, 1 - 1e-9)), n_docs))
+        clean = np.exp(np.bincount(document, times * np.log1p(-np.minimum(p, 1 - 1e-9)), n_docs))
         pull = np.where(label == 1, clean / np.maximum(1 - clean, 1e-6), -1.0) * weight
-        by_sentence = p * pull[of]
-        gradient = np.append(np.bincount(column, by_sentence[row], len(w)), by_sentence.sum())
+        by_sentence = p * pull[document]
+        gradient = np.append(np.bincount(column, by_sentence[row], len(w)), (times * by_sentence).sum())
         m, v = 0.9 * m + 0.1 * gradient, 0.999 * v + 0.001 * gradient**2
         step = rate * (m / (1 - 0.9**t)) / (np.sqrt(v / (1 - 0.999**t)) + 1e-6)
         w, bias = w + step[:-1], bias + step[-1]
-    return ToxicityModel(vocabulary, w, float(bias))
+    return ToxicityModel(features, w, float(bias))
+
+
+def _document_counts(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """In how many documents of either label each feature occurs."""
+    found, label = sentences(batch["text"]), batch["label"].to_numpy()
+    vocabulary, place = np.unique(found.features.ravel(), return_inverse=True)
+    document = np.repeat(np.arange(len(label)), np.diff(found.words.offsets) * found.features.shape[1])
+    cells = np.unique(document * max(len(vocabulary), 1) + place)
+    document, place = cells // max(len(vocabulary), 1), cells % max(len(vocabulary), 1)
+    counts = [np.bincount(place[label[document] == k], minlength=len(vocabulary)) for k in (0, 1)]
+    return pa.record_batch({"feature": vocabulary.view(np.int64), "clean": counts[0], "toxic": counts[1]})
+
+
+def _telling_features(sample: DataFrame, n_clean: int, n_toxic: int) -> np.ndarray:
+    """Features whose share of documents differs clearly between the labels; only these can tell them apart."""
+    counts = sample.mapInArrow(each_batch(_document_counts), "feature long, clean long, toxic long").groupBy("feature").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+    share = (F.col("clean") + F.col("toxic")) / (n_clean + n_toxic)
+    apart = F.abs(F.col("toxic") / n_toxic - F.col("clean") / n_clean) / F.sqrt(share * (1 - share) * (1 / n_clean + 1 / n_toxic) + 1e-12)
+    found = counts.where((F.col("clean") + F.col("toxic") >= LEAST_DOCS) & (apart >= LEAST_APART)).select("feature").toArrow()
+    return np.sort(found["feature"].to_numpy().view(U64))
+
+
+def _hits(found: Sentences, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a sentence and a known feature that it holds, each once."""
+    hashes = found.features.ravel()
+    if not len(features) or not len(hashes):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    place = np.minimum(np.searchsorted(features, hashes), len(features) - 1)
+    hit = np.flatnonzero(features[place] == hashes)
+    sentence = np.searchsorted(found.starts, hit // found.features.shape[1], side="right") - 1
+    cells = np.unique(sentence * len(features) + place[hit])
+    return cells // len(features), cells % len(features)
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", rows: int = 2000) -> ToxicityModel:
     """Fit the model on at most ``rows`` labelled documents of each label."""
-    sample = labelled_sample(docs, labels, label, rows).where(F.octet_length("text") <= MOST_BYTES).select("text", "label", "weight").toArrow()
-    return fit_noisy_or(sentences(sample["text"]), sample["label"].to_numpy(), sample["weight"].to_numpy())
+    ensure_checkpoint_dir(docs.sparkSession)
+    sample = labelled_sample(docs, labels, label, rows).select("text", "label", "weight").checkpoint()
+    counts = {r.label: r["count"] for r in sample.groupBy("label").count().collect()}
+    if not counts.get(0) or not counts.get(1):
+        return ToxicityModel(np.zeros(0, U64), np.zeros(0), 40.0 if counts.get(1) else -40.0)
+    features = _telling_features(sample, counts[0], counts[1])
+    held = docs.sparkSession.sparkContext.broadcast(features)
+
+    def work(batch: pa.RecordBatch) -> pa.RecordBatch:
+        found = sentences(batch["text"])
+        sentence, feature = _hits(found, held.value)
+        cuts = np.searchsorted(sentence, found.offsets)
+        own = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(sentence))
+        return pa.record_batch({"label": batch["label"], "weight": batch["weight"], "sentences": pa.array(np.diff(found.offsets)), "sentence": own, "feature": pa.ListArray.from_arrays(own.offsets, pa.array(feature))})
+
+    table = sample.mapInArrow(each_batch(work), "label int, weight double, sentences long, sentence array<long>, feature array<long>").toArrow()
+    document = np.repeat(np.arange(table.num_rows), pc.list_value_length(table["sentence"]).to_numpy())
+    pairs = np.stack([document, pc.list_flatten(table["sentence"]).to_numpy()])
+    kinds, row = np.unique(pairs, axis=1, return_inverse=True)
+    plain = table["sentences"].to_numpy() - np.bincount(kinds[0], minlength=table.num_rows)
+    times = np.append(np.ones(kinds.shape[1]), plain)
+    return fit_noisy_or(features, Sample(table["label"].to_numpy(), table["weight"].to_numpy(), np.append(kinds[0], np.arange(table.num_rows)), times, row.ravel(), pc.list_flatten(table["feature"]).to_numpy()))
 
 
 def sentence_scores(found: Sentences, model: ToxicityModel) -> np.ndarray:
     """The probability of each sentence to be toxic."""
-    n = len(found.starts)
-    if not len(model.features) or not n:
-        return np.full(n, _logistic(np.float64(model.bias)))
-    hashes = found.features.ravel()
-    place = np.minimum(np.searchsorted(model.features, hashes), len(model.features) - 1)
-    hit = np.flatnonzero(model.features[place] == hashes)
-    sentence = np.searchsorted(found.starts, hit // found.features.shape[1], side="right") - 1
-    # A feature counts once in a sentence.
-    cells = np.unique(sentence * len(model.features) + place[hit])
-    return _logistic(model.bias + np.bincount(cells // len(model.features), model.weights[cells % len(model.features)], n))
+    sentence, feature = _hits(found, model.features)
+    return _logistic(model.bias + np.bincount(sentence, model.weights[feature], len(found.starts)))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, offending: float = 0.5) -> DataFrame:

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -48,6 +51,37 @@ def test_offending_sentences_are_found(spark):
         assert row.sentences == (["You utter blockhead"] if row.doc_id % 4 == 0 else [])
 
 
+def test_long_toxic_documents_teach_the_model(spark):
+    """All toxic texts are long; the texts and the insult in them are made up for the test."""
+    calm = "We had tea and went home. " * 1500
+    rows = [(i, calm + ("You utter blockhead! " if i % 4 == 0 else "") + calm, int(i % 4 == 0)) for i in range(80)]
+    docs = spark.createDataFrame([r[:2] for r in rows] + [(1000, "Oh you blockhead.")], "doc_id long, text string")
+    model = toxicity.fit_toxicity(docs, spark.createDataFrame([(r[0], r[2]) for r in rows], "doc_id long, toxic int"))
+    for row in toxicity.score_toxicity(docs, model).collect():
+        assert (row.score >= 0.7) == (row.doc_id % 4 == 0)
+
+
+def plain_noisy_or(text: str, model: toxicity.ToxicityModel) -> float:
+    """The score of a text, sentence by sentence and word by word."""
+    weights, clean = dict(zip(model.features.tolist(), model.weights)), 1.0
+    for sentence in re.split(r"[.!?\n]", text):
+        words = re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", sentence)
+        if words:
+            found = {int(h) for w in words for h in toxicity.sentences(pa.array([w])).features.ravel()}
+            clean *= 1 - 1 / (1 + np.exp(-model.bias - sum(weights.get(h, 0) for h in found)))
+    return 1 - clean
+
+
+def test_scores_equal_plain_ones(spark):
+    docs = spark.read.parquet(data_dir("sf0.01") + "/documents.parquet")
+    model = toxicity.fit_toxicity(docs, spark.read.parquet(data_dir("sf0.01") + "/labels.parquet"))
+    assert len(model.features)
+    some = docs.where("doc_id % 10 = 0").cache()
+    got = {r.doc_id: r.score for r in toxicity.score_toxicity(some, model).collect()}
+    for row in some.collect():
+        assert got[row.doc_id] == pytest.approx(plain_noisy_or(row.text or "", model), abs=1e-9)
+
+
 @pytest.mark.parametrize("labelled", [True, False])
 def test_odd_rows(spark, labelled):
     docs = spark.createDataFrame(ODD, "doc_id long, text string, score string")
