@@ -2,7 +2,8 @@
 
 1. Seeds are runs of three words of a test item that chance hardly ever brings
    together: the product of the words' frequencies over all documents is at
-   most ``RARE``. An item without such a run keeps its rarest one.
+   most ``RARE``. Of everyday words, the rarest run in each of ``SPREAD``
+   stretches of the item is kept as well, so that an edit leaves others.
 2. Every place where a document has a seed suggests a passage around it.
 3. Smith-Waterman alignment compares the passage with the whole item, word by
    word, with gaps. The similarity is the best local score over that of a
@@ -10,7 +11,8 @@
 
 Test items are taken in blocks of bounded size, each sent to all tasks, so any
 number of items can be checked. Words are lower-case letters and digits. Empty
-and null texts, of items or documents, match nothing.
+and null texts, of items or documents, match nothing. Repeated rows are found
+each on their own, and other columns are ignored.
 """
 
 from __future__ import annotations
@@ -27,8 +29,9 @@ from callscope.llm.text import BASE, IS_MARK, U64, Words, each_batch, id_and_tex
 SEED = 3
 RARE = 1e-8
 MATCH, MISMATCH, GAP = 2, -1, -1
-# Test items sent to the tasks at a time, on average.
-ITEMS = 20_000
+SPREAD = 8
+# Test items sent to the tasks at a time, on average, and their bytes.
+ITEMS, ITEM_BYTES = 20_000, 50_000_000
 
 
 def _words(texts: pa.Array) -> Words:
@@ -76,7 +79,8 @@ class Seeds:
                 continue
             own = np.log10(np.maximum(shares[np.searchsorted(vocabulary, words)], 1e-12))
             chance = np.convolve(own, np.ones(size), "valid")
-            at = np.flatnonzero(chance <= max(np.log10(RARE), chance.min()))
+            rarest = [part[0] + chance[part].argmin() for part in np.array_split(np.arange(len(chance)), SPREAD) if len(part)]
+            at = np.union1d(np.flatnonzero(chance <= np.log10(RARE)), rarest)
             found.setdefault(size, []).append((_runs(words, size)[at], np.full(len(at), i), at))
         self.by_size = {}
         for size, parts in found.items():
@@ -146,7 +150,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.5) -> Dat
     ``items`` has item_id and text. Returns doc_id, item_id, similarity (from
     ``threshold`` to 1) and passage, the text of the best aligned words.
     """
-    blocks = max(-(-items.count() // ITEMS), 1)
+    count, size = items.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    blocks = max(-(-count // ITEMS), -(-size // ITEM_BYTES), 1)
     part = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
     return reduce(DataFrame.unionAll, [_find_block(docs, items.where(part == b), threshold) for b in range(blocks)])
 

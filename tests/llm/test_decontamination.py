@@ -53,6 +53,20 @@ def test_copies_are_found_and_clean_documents_left(spark):
     assert clean.columns == docs.columns and clean.count() == 300 - len(leaked) + 2
 
 
+def test_edited_copies_of_everyday_words_are_found(spark):
+    """Items of common words only, each copied with one word changed; all made up for the test."""
+    rng = random.Random(8)
+    common = [f"c{i}" for i in range(40)]
+    items = [[rng.choice(common) for _ in range(30)] for _ in range(30)]
+    rows = [(1000 + i, " ".join(rng.choice(common) for _ in range(400))) for i in range(200)]
+    for k, item in enumerate(items):
+        changed = rng.randrange(30)
+        rows.append((k, " ".join([rng.choice(common) for _ in range(50)] + item[:changed] + ["other"] + item[changed + 1:])))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = dc.find_leaks(docs, spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(items)], "item_id long, text string"), 0.8)
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(k, k) for k in range(30)}
+
+
 def test_exact_copies_in_the_tables(spark):
     docs = spark.read.parquet(data_dir("sf0.01") + "/documents.parquet")
     bench = spark.read.parquet(data_dir("sf0.01") + "/benchmark.parquet")
