@@ -12,7 +12,9 @@ compared:
 2. Copies of a whole span are repeats of the first one. Only where spans with
    one minimiser differ does their content travel, once for each variant, to
    the minimiser's bucket.
-3. There the caller's method finds the windows that repeat.
+3. There the caller's method finds the windows that repeat. Spans of a crowded
+   minimiser are split again by a second one, from another order of hashes, on
+   which equal windows agree as well; so their buckets part into small ones.
 
 Documents with a null id count as one document with the smallest id. Rows that
 share an id are taken for the same document.
@@ -34,6 +36,8 @@ NO_ID = -(1 << 63)
 PLACE = U64(BLOCK.bit_length())  # low bits that hold a position within a block
 # Symbols compared at a time in one task; a bucket larger than this is compared alone.
 SHARD = 300_000
+# Two orders of hashes, each of which makes a minimiser.
+FIRST, SECOND = U64(0xD6E8FEB86659FD93), U64(0xA0761D6478BD642F)
 
 
 class Method(NamedTuple):
@@ -54,7 +58,7 @@ class Method(NamedTuple):
     within: bool
 
 
-def spans(symbols: np.ndarray, window: int, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def spans(symbols: np.ndarray, window: int, size: int, hashing: np.uint64 = FIRST) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Spans of a document: first window, number of windows, minimiser and hash of the content."""
     n, width, found = len(symbols) - window + 1, window - size + 1, []
     for at in range(0, n, BLOCK):
@@ -64,7 +68,7 @@ def spans(symbols: np.ndarray, window: int, size: int) -> tuple[np.ndarray, np.n
         np.cumsum(x * up[:len(x)], out=sums[1:])
         low = (sums[size:] - sums[:-size]) * down[:len(x) - size + 1]
         low ^= low >> U64(32)
-        low *= U64(0xD6E8FEB86659FD93)
+        low *= hashing
         low >>= PLACE
         low <<= PLACE
         # The position makes the leftmost of equal hashes the smallest.
@@ -157,12 +161,24 @@ def repeated_windows(texts: DataFrame, method: Method) -> DataFrame:
         _all_spans(texts, method).repartition("bucket")
         .withColumn("repeat", copy | F.col("settled"))
         .withColumn("differs", F.min("content").over(whole) != F.max("content").over(whole))
+        .withColumn("crowded", F.sum("n").over(whole) + F.count("n").over(whole) * method.window > SHARD)
         .where("(repeat or differs) and id is not null")
     )
-    by_doc = marked.groupBy("id").agg(F.collect_list(F.struct("start", "n", "bucket", "repeat")).alias("spans"))
+    by_doc = marked.groupBy("id").agg(F.collect_list(F.struct("start", "n", "bucket", "repeat", "crowded")).alias("spans"))
+
+    def pieces_of(symbols: np.ndarray, span: dict) -> Iterator[tuple[int, int, int, bytes]]:
+        """Start, number of windows, bucket and symbols of a span, or of its parts if it is crowded."""
+        start, n, bucket = span["start"], span["n"], span["bucket"]
+        parts = [(0, n, bucket)]
+        if span["crowded"]:
+            first, count, key, _ = spans(symbols[start:start + n + method.window - 1], method.window, method.minimiser, SECOND)
+            own = mix(key * U64(31) + np.int64(bucket).view(U64)) >> PLACE
+            parts = zip(first.tolist(), count.tolist(), own.tolist())
+        for at, count, key in parts:
+            yield start + at, count, key, symbols[start + at:start + at + count + method.window - 1].astype(method.symbol).tobytes()
 
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
-        rows = [(i, s["start"], s["n"], s["bucket"], x[s["start"]:s["start"] + s["n"] + method.window - 1].astype(method.symbol).tobytes()) for i, x, found in zip(_ids(batch).tolist(), method.split(batch["text"]), batch["spans"].to_pylist()) for s in found]
+        rows = [(i, *piece) for i, x, found in zip(_ids(batch).tolist(), method.split(batch["text"]), batch["spans"].to_pylist()) for span in found for piece in pieces_of(x, span)]
         i, start, n, bucket, symbols = zip(*rows) if rows else ((),) * 5
         return pa.record_batch({"id": pa.array(i, pa.int64()), "start": pa.array(start, pa.int64()), "n": pa.array(n, pa.int32()), "bucket": pa.array(bucket, pa.int64()), "symbols": pa.array(symbols, pa.binary())})
 

@@ -20,8 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from callscope.llm.passages import SHARD, Method, covered, own_id, repeated_windows, with_ids
-from callscope.llm.substring_dedup import sorted_repeats
+from callscope.llm.passages import Method, covered, own_id, repeated_windows, with_ids
 from callscope.llm.text import U64, each_batch, utf8
 
 WINDOW = 100
@@ -139,14 +138,8 @@ def common_prefixes(s: np.ndarray, order: np.ndarray, most: int) -> np.ndarray:
 
 
 def suffix_repeats(window: int, symbols: np.ndarray, first: np.ndarray, n: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    """Windows that also start earlier, from the suffix array of all spans.
-
-    A single bucket far beyond a shard's size is sorted by the hashes of its
-    windows instead, which takes less memory.
-    """
+    """Windows that also start earlier, from the suffix array of all spans."""
     own = np.repeat(first, n) + np.arange(n.sum()) - np.repeat(np.append(0, np.cumsum(n)[:-1]), n)
-    if len(symbols) > 4 * SHARD:
-        return sorted_repeats(window, symbols.astype(U64), own, np.ones(len(own), np.int64), own)
     # UTF-8 has no byte above 244: 255 parts the spans, and 0 ends the string.
     s = np.zeros(len(symbols) + len(first) + 1, np.uint8)
     shift = np.arange(len(first))
@@ -184,7 +177,8 @@ def cut_repeats(docs: DataFrame, window: int = WINDOW, minimiser: int = MINIMISE
     """
     method = Method(window, minimiser, _bytes, np.uint8, lambda *spans: suffix_repeats(window, *spans), within=True)
     rest = [c for c in docs.columns if c not in ("doc_id", "text", "n_bytes", "n_removed", "n_spans")]
-    texts = with_ids(docs, *rest)
+    # In one column, so that no name can clash with those used here.
+    texts = with_ids(docs, (F.struct(*[F.col(f"`{c}`") for c in rest]) if rest else F.lit(0)).alias("rest"))
     found = repeated_windows(texts.select("id", "text"), method).withColumnRenamed("id", "known")
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -196,11 +190,11 @@ def cut_repeats(docs: DataFrame, window: int = WINDOW, minimiser: int = MINIMISE
             runs.append(int((out[1:] & ~out[:-1]).sum() + out[:1].sum()))
             kept.append(text[~out].tobytes())
         new = {"text": pa.array(kept, pa.binary()), "n_bytes": pa.array(total, pa.int64()), "n_removed": pa.array(gone, pa.int64()), "n_spans": pa.array(runs, pa.int64())}
-        return pa.record_batch({c: batch[c] for c in ["id", *rest]} | new)
+        return pa.record_batch({"id": batch["id"], "rest": batch["rest"]} | new)
 
-    joined = texts.join(found, texts.id == found.known, "left").select("id", *rest, "text", "windows")
-    kept = T.StructType([texts.schema[c] for c in ["id", *rest]]).add("text", "binary").add("n_bytes", "long").add("n_removed", "long").add("n_spans", "long")
-    return joined.mapInArrow(each_batch(work), kept).select(own_id(docs), *rest, "text", "n_bytes", "n_removed", "n_spans")
+    joined = texts.join(found, texts.id == found.known, "left").select("id", "rest", "text", "windows")
+    kept = T.StructType([texts.schema["id"], texts.schema["rest"]]).add("text", "binary").add("n_bytes", "long").add("n_removed", "long").add("n_spans", "long")
+    return joined.mapInArrow(each_batch(work), kept).select(own_id(docs), *[F.col("rest")[c].alias(c) for c in rest], "text", "n_bytes", "n_removed", "n_spans")
 
 
 def drop_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -208,6 +202,9 @@ def drop_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
     Bytes of characters that a removed string cut in two are dropped as well.
     """
+    rest = [c for c in docs.columns if c not in ("doc_id", "text")]
+    packed = docs.select("doc_id", "text", F.struct(F.lit(0).alias("doc_id"), *[F.col(f"`{c}`") for c in rest]).alias("own"))
     whole = F.col("text").cast("string")
     text = F.when(F.col("n_removed") == 0, whole).otherwise(F.replace(F.make_valid_utf8(whole), F.lit("\ufffd"), F.lit("")))
-    return cut_repeats(docs, window).withColumn("text", text).where("trim(text) != ''").select(docs.columns)
+    kept = cut_repeats(packed, window).withColumn("text", text).where("trim(text) != ''")
+    return kept.select([c if c in ("doc_id", "text") else F.col("own")[c].alias(c) for c in docs.columns])

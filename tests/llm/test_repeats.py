@@ -61,10 +61,9 @@ def repeats(rows, window, within):
 SCHEMA = "doc_id long, text string, n_words string"
 
 
-@pytest.mark.parametrize("seed,shard,large", [(1, 300_000, 4), (2, 500, 4), (3, 500, 0)])
-def test_repeated_bytes(spark, monkeypatch, seed, shard, large):
+@pytest.mark.parametrize("seed,shard", [(1, 300_000), (2, 500), (3, 0)])
+def test_repeated_bytes(spark, monkeypatch, seed, shard):
     monkeypatch.setattr(passages, "SHARD", shard)
-    monkeypatch.setattr(suffix_dedup, "SHARD", shard * large // 4)
     texts = [(t or "").encode() for t in invented_texts(seed)]
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(invented_texts(seed))], SCHEMA).repartition(4)
     got = {r.doc_id: r for r in suffix_dedup.cut_repeats(docs, 100).collect()}
@@ -75,8 +74,9 @@ def test_repeated_bytes(spark, monkeypatch, seed, shard, large):
         assert (got[i].n_bytes, got[i].n_removed, got[i].n_spans, bytes(got[i].text)) == (len(t), gone.sum(), runs, kept), i
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_repeated_words(spark, seed):
+@pytest.mark.parametrize("seed,shard", [(1, 300_000), (2, 0)])
+def test_repeated_words(spark, monkeypatch, seed, shard):
+    monkeypatch.setattr(passages, "SHARD", shard)
     texts = [(t or "").encode().split() for t in invented_texts(seed)]
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(invented_texts(seed))], SCHEMA).repartition(4)
     got = {r.doc_id: r for r in substring_dedup.cut_repeated_passages(docs, 50).collect()}
@@ -94,3 +94,12 @@ def test_odd_rows(spark):
     kept = suffix_dedup.drop_repeats(docs)
     assert kept.columns == docs.columns and [r.text for r in kept.collect()] == [long + " end"]
     assert suffix_dedup.cut_repeats(docs.limit(0)).count() == substring_dedup.cut_repeated_passages(docs.limit(0)).count() == 0
+
+
+def test_any_column_name(spark):
+    passage = "The same passage stands in all of these texts, and it is a good deal longer than one hundred bytes in all. "
+    docs = spark.createDataFrame([(i, passage + str(i), i, "w", i + 5, 7, "x") for i in range(3)], "doc_id long, text string, id int, windows string, known int, n_removed int, rest string")
+    kept = {tuple(r) for r in suffix_dedup.drop_repeats(docs).collect()}
+    assert kept == {(0, passage + "0", 0, "w", 5, 7, "x"), (1, "1", 1, "w", 6, 7, "x"), (2, "2", 2, "w", 7, 7, "x")}
+    cut = suffix_dedup.cut_repeats(docs)
+    assert {(r.id, r.windows, r.known, r.rest) for r in cut.collect()} == {(i, "w", i + 5, "x") for i in range(3)}
