@@ -61,7 +61,7 @@ def repeats(rows, window, within):
 SCHEMA = "doc_id long, text string, n_words string"
 
 
-@pytest.mark.parametrize("seed,shard", [(1, 300_000), (2, 500), (3, 0)])
+@pytest.mark.parametrize("seed,shard", [(1, 300_000), (2, 500), (3, 1)])
 def test_repeated_bytes(spark, monkeypatch, seed, shard):
     monkeypatch.setattr(passages, "SHARD", shard)
     texts = [(t or "").encode() for t in invented_texts(seed)]
@@ -74,7 +74,7 @@ def test_repeated_bytes(spark, monkeypatch, seed, shard):
         assert (got[i].n_bytes, got[i].n_removed, got[i].n_spans, bytes(got[i].text)) == (len(t), gone.sum(), runs, kept), i
 
 
-@pytest.mark.parametrize("seed,shard", [(1, 300_000), (2, 0)])
+@pytest.mark.parametrize("seed,shard", [(1, 300_000), (2, 1)])
 def test_repeated_words(spark, monkeypatch, seed, shard):
     monkeypatch.setattr(passages, "SHARD", shard)
     texts = [(t or "").encode().split() for t in invented_texts(seed)]
