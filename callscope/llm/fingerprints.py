@@ -100,7 +100,8 @@ def half_replaced(docs: DataFrame) -> DataFrame:
     its edited text and of the next document. Equal ids follow each other in
     order of their texts.
 
-    The documents are sorted over many tasks. Only the two texts where one
+    The documents are dealt to tasks by id, so that Spark samples ids and no
+    texts to place them, and sorted within these. Only the two texts where one
     task's documents end and the next task's begin are joined afterwards.
     """
     spark = docs.sparkSession
@@ -122,7 +123,7 @@ def half_replaced(docs: DataFrame) -> DataFrame:
             nulls = {f.name: pa.nulls(1, f.type) for f in _half_replaced([], [], []).schema} | {"doc_id": pa.array(ids, pa.int64())}
             yield pa.record_batch(nulls | {"part": pa.array([part], pa.int32()), "first": pa.array([first]), "last": pa.array(texts)})
 
-    ordered = id_and_text(docs).repartitionByRange(parts, F.desc("doc_id"), F.desc("text")).sortWithinPartitions(F.desc("doc_id"), F.desc("text"))
+    ordered = id_and_text(docs).repartitionByRange(parts, F.desc("doc_id")).sortWithinPartitions(F.desc("doc_id"), F.desc("text"))
     found = ordered.mapInArrow(walk, f"{HALVED}, part int, first string, last string").checkpoint()
     # One row for each task.
     edges = found.where("part is not null").select("part", "doc_id", "first", "last").toArrow().sort_by("part").to_pydict()
