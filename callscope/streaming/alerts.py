@@ -2,164 +2,67 @@
 
 A call belongs to the aligned ten-minute window of its ``timestamp`` and
 counts only if it arrived (``received_at``) at most one hour after the window
-ended; later calls are dropped. Because the stream arrives in ``received_at``
-order, a window is final as soon as a call arriving after its close has been
-seen, and it is then emitted once if its error rate is above the limit.
+ended; later calls are dropped. The stream arrives in ``received_at`` order, so
+a window is final once a call made over an hour after its end has been seen.
+Spark's watermark tells when that is; the window then leaves the state store,
+and is emitted, once, if its error rate is above the limit.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from callscope.streaming.source import VersionedState, path_exists, replace_partitions, run_sink
 
 WINDOW = "10 minutes"
 GRACE = "1 hour"
+# Longer than the grace, so that no call in time finds its window closed.
+WATERMARK = "61 minutes"
 ERROR_LIMIT_PCT = 5.0
-
-WINDOW_PARTIALS = T.StructType(
-    [
-        T.StructField("model", T.StringType()),
-        T.StructField("window_start", T.TimestampNTZType()),
-        T.StructField("calls", T.LongType()),
-        T.StructField("failed_calls", T.LongType()),
-        T.StructField("day", T.DateType()),
-    ]
-)
 ALERTS = "model string, window_start timestamp_ntz, calls bigint, failed_calls bigint, error_rate_pct double"
-PROGRESS = T.StructType(
-    [T.StructField("max_received", T.TimestampNTZType()), T.StructField("batch_id", T.LongType())]
-)
 
 
-def counted_calls(calls: DataFrame) -> DataFrame:
-    """Calls with their window, keeping those that arrived in time."""
-    w = F.window("timestamp", WINDOW)
-    placed = calls.where(F.col("model").isNotNull() & F.col("timestamp").isNotNull()).select(
-        "model", "is_success", "received_at", w.start.alias("window_start"), w.end.alias("window_end")
-    )
-    on_time = F.col("received_at") <= F.col("window_end") + F.expr(f"INTERVAL {GRACE}")
-    return placed.where(on_time)
+def _epoch() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
-def window_counts(calls: DataFrame) -> DataFrame:
-    return counted_calls(calls).groupBy("model", "window_start").agg(
-        F.count(F.lit(1)).alias("calls"),
-        F.count_if(F.col("is_success") == 0).alias("failed_calls"),
-    )
+def _with_instants(calls: DataFrame) -> DataFrame:
+    """Zone-less times as instants, which watermarks need; the session's zone plays no part."""
+    instant = lambda c: F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch(), F.col(c)))
+    return calls.select("model", "is_success", instant("timestamp").alias("made"), instant("received_at").alias("received"))
 
 
-def alerts_from_counts(counts: DataFrame) -> DataFrame:
-    """Windows whose error rate is above the limit."""
+def _alerts(calls: DataFrame) -> DataFrame:
+    window = F.window("made", WINDOW)
+    in_time = F.col("received") <= window.end + F.expr(f"INTERVAL {GRACE}")
+    counts = calls.where(F.col("model").isNotNull() & F.col("made").isNotNull()).where(in_time).groupBy("model", window.alias("window")).agg(
+        F.count(F.lit(1)).alias("calls"), F.count_if(F.col("is_success") == 0).alias("failed_calls")
+    )
+    start = F.timestamp_add("MICROSECOND", F.unix_micros("window.start"), _epoch())
     rate = F.col("failed_calls") / F.col("calls") * F.lit(100.0)
-    return counts.select(
-        "model", "window_start", "calls", "failed_calls", rate.alias("error_rate_pct")
-    ).where(F.col("error_rate_pct") > ERROR_LIMIT_PCT)
+    return counts.select("model", start.alias("window_start"), "calls", "failed_calls", rate.alias("error_rate_pct")).where(F.col("error_rate_pct") > ERROR_LIMIT_PCT)
 
 
 def error_alerts(calls: DataFrame) -> DataFrame:
-    """The alerts of a whole call table at once (the batch form of the stream)."""
-    return alerts_from_counts(window_counts(calls))
-
-
-@dataclass
-class AlertPaths:
-    root: str
-
-    @property
-    def partials(self) -> str:
-        return f"{self.root}/partials"
-
-    @property
-    def progress(self) -> str:
-        return f"{self.root}/progress"
+    """Windows per model whose error rate is above the limit, of a whole call table."""
+    return _alerts(_with_instants(calls))
 
-    @property
-    def alerts(self) -> str:
-        return f"{self.root}/alerts"
 
-    @property
-    def checkpoint(self) -> str:
-        return f"{self.root}/_checkpoint"
-
-
-def _ntz(value) -> F.Column:
-    """A zone-less timestamp literal from a value read back from the stream."""
-    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
-
-
-def _close(col: str = "window_start") -> F.Column:
-    return F.col(col) + F.expr(f"INTERVAL {WINDOW}") + F.expr(f"INTERVAL {GRACE}")
-
-
-def _state(spark: SparkSession, paths: AlertPaths) -> VersionedState:
-    return VersionedState(spark, paths.partials, WINDOW_PARTIALS, "day", ["calls", "failed_calls"])
+def streaming_error_alerts(stream: DataFrame, root: str, available_now: bool = True):
+    """Append each alert once to ``<root>/alerts``, when its window is final.
 
+    The last windows stay open until a later call with a model arrives.
+    """
+    alerts = _alerts(_with_instants(stream).withWatermark("made", WATERMARK))
+    writer = alerts.writeStream.format("parquet").outputMode("append").option("path", f"{root}/alerts").option("checkpointLocation", f"{root}/_checkpoint")
+    query = (writer.trigger(availableNow=True) if available_now else writer).start()
+    if available_now:
+        query.awaitTermination()
+    return query
 
-def _closing(state: VersionedState, lo, hi) -> DataFrame:
-    """Alerts of the windows whose close falls in ``[lo, hi)`` (``lo`` None: no
-    lower bound, ``hi`` None: no upper bound).
 
-    Only the days that can hold such windows are read: a window closes 70
-    minutes after it starts, so its day is at most one day before ``lo``.
-    """
-    first = None if lo is None else (lo - dt.timedelta(days=1)).date()
-    last = None if hi is None else hi.date()
-    days = [
-        d for d in (dt.date.fromisoformat(k) for k in state.keys())
-        if (first is None or d >= first) and (last is None or d <= last)
-    ]
-    cond = F.lit(True)
-    if lo is not None:
-        cond = cond & (_close() >= _ntz(lo))
-    if hi is not None:
-        cond = cond & (_close() < _ntz(hi))
-    counts = state.latest(days).where(cond).select("model", "window_start", "calls", "failed_calls")
-    return alerts_from_counts(counts)
-
-
-def streaming_error_alerts(spark: SparkSession, stream: DataFrame, root: str, available_now: bool = True):
-    """Emit each alerting (model, window) once into ``<root>/alerts``."""
-    paths = AlertPaths(root)
-    state = _state(spark, paths)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        counts = window_counts(batch).withColumn("day", F.to_date("window_start"))
-        state.merge(counts, batch_id)
-        batch_max = batch.agg(F.max("received_at")).first()[0]
-        spark.createDataFrame([(batch_max, batch_id)], PROGRESS).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("batch_id").parquet(paths.progress)
-        seen = spark.read.schema(PROGRESS).parquet(paths.progress)
-        before = seen.where(F.col("batch_id") < batch_id).agg(F.max("max_received")).first()[0]
-        now = seen.where(F.col("batch_id") <= batch_id).agg(F.max("max_received")).first()[0]
-        if now is not None and (before is None or now > before):
-            closed = _closing(state, before, now).withColumn("batch_id", F.lit(batch_id).cast("long"))
-            replace_partitions(closed, paths.alerts, "batch_id")
-        batch.unpersist()
-
-    return run_sink(stream, handle, paths.checkpoint, available_now)
-
-
-def read_alerts(spark: SparkSession, root: str, with_open: bool = False) -> DataFrame:
-    """The alerts emitted so far; ``with_open`` adds windows that may still change.
-
-    Open windows are worked out anew at each reading and never stored, so the
-    stream can go on afterwards and emits them once, when they are final.
-    """
-    paths = AlertPaths(root)
-    stored = path_exists(spark, paths.alerts)
-    found = spark.read.schema(ALERTS).parquet(paths.alerts).drop("batch_id") if stored else spark.createDataFrame([], ALERTS)
-    if with_open and path_exists(spark, paths.progress):
-        last = spark.read.schema(PROGRESS).parquet(paths.progress).agg(F.max("max_received")).first()[0]
-        found = found.unionByName(_closing(_state(spark, paths), last, None))
-    return found
+def read_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """The alerts emitted so far."""
+    return spark.read.schema(ALERTS).parquet(f"{root}/alerts")
 
 
 STREAMING_ERROR_ALERTS_SQL = """

@@ -7,7 +7,8 @@ from pyspark.sql import types as T
 
 from callscope.functions.calendar import call_date
 from callscope.sources import schemas
-from callscope.streaming.source import path_exists, run_sink
+from callscope.sources.files import path_exists
+from callscope.streaming.source import run_sink
 
 STORE_COLUMNS = [f.name for f in schemas.INFERENCE_LOGS.fields] + ["call_date"]
 STORE_SCHEMA = T.StructType(list(schemas.INFERENCE_LOGS.fields) + [T.StructField("call_date", T.DateType())])

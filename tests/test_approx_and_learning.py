@@ -91,14 +91,16 @@ def test_churn_auc(spark):
     assert _auc(df["is_churned"].to_numpy(), df["churn_probability"].to_numpy()) >= 0.70
 
 
-def test_csat_model_beats_mean_on_held_out_calls(spark):
+@pytest.mark.parametrize("fold", range(4))
+def test_csat_model_beats_mean_on_held_out_calls(spark, fold):
     feats = learning.csat_features(Sources(spark, data_dir("sf0.1")).calls)
-    rated = feats.where(F.col("label").isNotNull())
-    held = F.pmod(F.xxhash64("log_id"), F.lit(5)) == 0
+    rated = feats.where(F.col("label").isNotNull()).cache()
+    held = F.pmod(F.xxhash64("log_id"), F.lit(4)) == fold
     train, test = rated.where(~held), rated.where(held)
     model = learning.fit_csat_model(train)
     mean = train.agg(F.avg("label")).first()[0]
     scored = learning.predict_csat(model, test).join(test.select("log_id", "label"), "log_id").toPandas()
+    rated.unpersist()
     rmse = np.sqrt(((scored["predicted_csat"] - scored["label"]) ** 2).mean())
     base = np.sqrt(((mean - scored["label"]) ** 2).mean())
     assert scored["predicted_csat"].between(1, 5).all()

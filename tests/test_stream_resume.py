@@ -13,32 +13,33 @@ from tests.helpers import PROFILE_DEFAULTS, calls, profiles
 NOON = dt.datetime(2024, 3, 1, 12)
 
 
-def test_alerts_are_emitted_once_even_when_read_in_between(spark, tmp_path):
+def test_alerts_are_emitted_once_when_final(spark, tmp_path):
     landing, root = str(tmp_path / "landing"), str(tmp_path / "alerts")
 
     def land(*rows):
         calls(spark, *rows).write.mode("append").parquet(landing)
-        alerts.streaming_error_alerts(spark, call_stream(spark, landing), root)
+        alerts.streaming_error_alerts(call_stream(spark, landing), root)
+        return [(r.window_start, r.calls, r.failed_calls) for r in alerts.read_alerts(spark, root).collect()]
 
-    land({"is_success": 1})
-    assert alerts.read_alerts(spark, root, with_open=True).collect() == []
-    land({"is_success": 0, "error_type": "timeout"})
-    assert [r.calls for r in alerts.read_alerts(spark, root, with_open=True).collect()] == [2]
-    assert alerts.read_alerts(spark, root).count() == 0
-    land({"is_success": 0, "error_type": "timeout"}, {"timestamp": NOON + dt.timedelta(hours=3)})
-    assert [(r.calls, r.failed_calls) for r in alerts.read_alerts(spark, root, with_open=True).collect()] == [(3, 2)]
+    failed = {"is_success": 0, "error_type": "timeout"}
+    assert land({"is_success": 1}) == []
+    assert land(failed, failed | {"received_at": NOON + dt.timedelta(minutes=70)}) == []
+    # Arrived over an hour after the window's end.
+    assert land(failed | {"received_at": NOON + dt.timedelta(minutes=70, seconds=1)}) == []
+    assert land({"timestamp": NOON + dt.timedelta(hours=3)}) == [(NOON, 3, 2)]
+    assert land({"timestamp": NOON + dt.timedelta(hours=9)}) == [(NOON, 3, 2)]
 
 
-def test_new_profiles_appear_without_new_calls(spark, tmp_path):
+def test_profiles_join_when_usage_is_read(spark, tmp_path):
     landing, root = str(tmp_path / "landing"), str(tmp_path / "usage")
     calls(spark, {"customer_id": 1}, {"customer_id": 1}).write.parquet(landing)
+    incremental.incremental_customer_usage(call_stream(spark, landing), root)
 
-    def run(*rows):
-        incremental.incremental_customer_usage(spark, call_stream(spark, landing), profiles(spark, *rows), root, buckets=4)
-        return {r.customer_id: (r.plan, r.total_calls) for r in spark.read.parquet(f"{root}/table").collect()}
+    def read(*rows):
+        return {r.customer_id: (r.plan, r.total_calls) for r in incremental.read_customer_usage(spark, root, profiles(spark, *rows)).collect()}
 
-    assert run({"customer_id": 1}) == {1: ("starter", 2)}
-    assert run({"customer_id": 1, "plan": "growth"}, *({"customer_id": i} for i in range(2, 12))) == {1: ("growth", 2)} | {i: ("starter", 0) for i in range(2, 12)}
+    assert read({"customer_id": 1}) == {1: ("starter", 2)}
+    assert read({"customer_id": 1, "plan": "growth"}, {"customer_id": 2}) == {1: ("growth", 2), 2: ("starter", 0)}
 
 
 def test_history_grows_export_by_export(spark):

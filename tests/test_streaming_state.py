@@ -3,47 +3,32 @@
 from __future__ import annotations
 
 import datetime as dt
-import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
-from callscope.streaming import incremental, store
-from callscope.streaming.source import VersionedState
+from callscope.streaming import incremental, source, store
 from tests import helpers as h
 
 T = dt.datetime
 
 
-def test_replayed_batch_is_not_counted_twice(spark):
-    root = tempfile.mkdtemp(prefix="callscope-state-")
-    state = VersionedState(
-        spark, root, incremental.SPEND_PARTIALS, "date", ["calls", "cost_units"]
-    )
-    first = h.calls(spark, {"customer_id": 1, "timestamp": T(2024, 1, 1, 1)}, {"customer_id": 2, "timestamp": T(2024, 1, 2, 1)})
-    second = h.calls(spark, {"customer_id": 1, "timestamp": T(2024, 1, 1, 2)}, {"customer_id": 1, "timestamp": T(2024, 1, 3, 2)})
-    state.merge(incremental.spend_partials(first), 0)
-    state.merge(incremental.spend_partials(second), 1)
-    once = sorted(tuple(r) for r in incremental.spend_from_partials(state.latest(state.keys())).collect())
-    # The second batch is delivered again after a failure.
-    state.merge(incremental.spend_partials(second), 1)
-    again = sorted(tuple(r) for r in incremental.spend_from_partials(state.latest(state.keys())).collect())
-    assert once == again
-    calls = {(r[0], r[1]): r[2] for r in once}
-    assert calls == {(1, dt.date(2024, 1, 1)): 2, (2, dt.date(2024, 1, 2)): 1, (1, dt.date(2024, 1, 3)): 1}
-
-
-def test_late_call_updates_its_own_day(spark):
-    root = tempfile.mkdtemp(prefix="callscope-state-")
-    state = VersionedState(spark, root, incremental.DAILY_PARTIALS, "date",
-                           ["calls", "success", "tokens", "cost_units", "csat_sum", "csat_n"])
-    day = h.calls(spark, {"timestamp": T(2024, 1, 1, 1), "latency_ms": 100.0}, {"timestamp": T(2024, 1, 5, 1)})
-    # Invented late delivery: a call of 1 January arriving in a later batch.
-    late = h.calls(spark, {"timestamp": T(2024, 1, 1, 3), "latency_ms": 300.0, "received_at": T(2024, 1, 9)})
-    state.merge(incremental.daily_partials(day), 0)
-    touched = state.merge(incremental.daily_partials(late), 1)
-    assert touched == [dt.date(2024, 1, 1)]
-    row = incremental.daily_metrics_from_partials(state.latest([dt.date(2024, 1, 1)])).first()
-    assert (row.total_calls, row.avg_latency_ms) == (2, 200.0)
+@pytest.mark.parametrize("every", [50, 2])
+def test_totals_follow_every_batch(spark, tmp_path, monkeypatch, every):
+    """Late calls change their own day, over many restarts; each batch writes only the rows it changed."""
+    monkeypatch.setattr(source, "GATHER_EVERY", every)
+    landing, root = str(tmp_path / "landing"), str(tmp_path / "spend")
+    expected = {}
+    for day, account in [(1, 1), (2, 1), (1, 1), (3, None), (1, 2)]:
+        h.calls(spark, {"customer_id": account, "timestamp": T(2024, 1, day, 1), "cost_usd": 0.25}).write.mode("append").parquet(landing)
+        incremental.streaming_customer_spend(source.call_stream(spark, landing), root)
+        if account:
+            n = expected.get((account, day), (0, 0))[0] + 1
+            expected[account, day] = (n, n / 4)
+        if expected:
+            got = incremental.read_customer_spend(spark, root).collect()
+            assert {(r.customer_id, r.date.day): (r.calls, r.spend_usd) for r in got} == expected
+    assert spark.read.parquet(f"{root}/table/since=0/batch=1").count() == 1
 
 
 def test_store_skips_calls_already_landed(spark):
