@@ -32,17 +32,26 @@ mit-0 | mit | mit 0|mit no attribution
 apache-1.1 | apache | apache(?: software)?(?: license)?(?: version)? 1 1
 apache-2.0 | apache | apache(?: software)?(?: license)?(?: version| v)? ?2(?: 0)?
 apache | apache | apache(?: software)?
-gpl-2.0-only | 2 | gnu gpl v?2(?: 0)? only|gpl 2 0 only|gpl v2 only
-gpl-2.0-or-later | 2 | gpl 2 0 or later|gpl v2 or later|gnu general public license(?: version)? v?2(?: 0)? or (?:any )?later(?: version)?|gplv2\\+
-gpl-2.0 | 2 | gplv2|gpl v?2(?: 0)?|(?:gnu )?general public license(?: version)? v?2(?: 0)?
-gpl-3.0-or-later | 3 | gpl 3 0 or later|gpl v3 or later|gnu general public license(?: version)? v?3(?: 0)? or (?:any )?later(?: version)?
-gpl-3.0 | 3 | gplv3|gpl v?3(?: 0)?|(?:gnu )?general public license(?: version)? v?3(?: 0)?
-gpl | g | gnu gpl|gpl|(?:gnu )?general public
-lgpl-2.1 | 2 | lgplv2 1|lgpl v?2 1(?: only| or later)?|(?:gnu )?lesser general public license(?: version)? v?2 1
-lgpl-3.0 | 3 | lgplv3|lgpl v?3(?: 0)?(?: only| or later)?|(?:gnu )?lesser general public license(?: version)? v?3(?: 0)?
-lgpl | l | gnu lgpl|lgpl|(?:gnu )?(?:lesser|library) general public
+gpl-2.0-only | gpl | gnu gpl v?2(?: 0)? only|gpl 2 0 only|gpl v2 only
+gpl-2.0-or-later | gpl | gpl 2 0 or later|gpl v2 or later|gplv2\\+
+gpl-2.0-or-later | general public | gnu general public license(?: version)? v?2(?: 0)? or (?:any )?later(?: version)?
+gpl-2.0 | gpl | gplv2|gpl v?2(?: 0)?
+gpl-2.0 | general public | (?:gnu )?general public license(?: version)? v?2(?: 0)?
+gpl-3.0-or-later | gpl | gpl 3 0 or later|gpl v3 or later
+gpl-3.0-or-later | general public | gnu general public license(?: version)? v?3(?: 0)? or (?:any )?later(?: version)?
+gpl-3.0 | gpl | gplv3|gpl v?3(?: 0)?
+gpl-3.0 | general public | (?:gnu )?general public license(?: version)? v?3(?: 0)?
+gpl | gpl | gnu gpl|gpl
+gpl | general public | (?:gnu )?general public
+lgpl-2.1 | lgpl | lgplv2 1|lgpl v?2 1(?: only| or later)?
+lgpl-2.1 | lesser | (?:gnu )?lesser general public license(?: version)? v?2 1
+lgpl-3.0 | lgpl | lgplv3|lgpl v?3(?: 0)?(?: only| or later)?
+lgpl-3.0 | lesser | (?:gnu )?lesser general public license(?: version)? v?3(?: 0)?
+lgpl | lgpl | gnu lgpl|lgpl
+lgpl | general public | (?:gnu )?(?:lesser|library) general public
 agpl-3.0 | affero | (?:gnu )?affero general public license(?: version)? v?3(?: 0)?
-agpl | a | agpl(?: ?v?3(?: 0)?)?(?: only| or later)?|(?:gnu )?affero general public
+agpl | agpl | agpl(?: ?v?3(?: 0)?)?(?: only| or later)?
+agpl | affero | (?:gnu )?affero general public
 gfdl | gnu | gnu free documentation|gnu fdl
 bsd-2-clause | bsd | bsd 2 clause|2 clause bsd|two clause bsd|simplified bsd|freebsd
 bsd-3-clause | bsd | bsd 3 clause|3 clause bsd|three clause bsd|new bsd|modified bsd|revised bsd
@@ -50,49 +59,76 @@ bsd-4-clause | bsd | bsd 4 clause|4 clause bsd|four clause bsd|original bsd
 0bsd | bsd | 0bsd|zero clause bsd|bsd zero clause
 bsd | bsd | bsd|bsd style
 isc | isc | isc
-mpl-1.1 | 1 | mpl 1 1|mozilla public license(?: version)? v?1 1
-mpl-2.0 | 2 | mpl ?2(?: 0)?|mozilla public license(?: version)? v?2(?: 0)?
-mpl | m | mpl|mozilla public
-epl-1.0 | 1 | epl 1 0|eclipse public license(?: version)? v?1(?: 0)?
-epl-2.0 | 2 | epl 2 0|eclipse public license(?: version)? v?2(?: 0)?
-epl | e | epl|eclipse public
-cddl | c | cddl(?: 1 [01])?|common development and distribution
+mpl-1.1 | mpl | mpl 1 1
+mpl-1.1 | mozilla | mozilla public license(?: version)? v?1 1
+mpl-2.0 | mpl | mpl ?2(?: 0)?
+mpl-2.0 | mozilla | mozilla public license(?: version)? v?2(?: 0)?
+mpl | mpl | mpl
+mpl | mozilla | mozilla public
+epl-1.0 | epl | epl 1 0
+epl-1.0 | eclipse | eclipse public license(?: version)? v?1(?: 0)?
+epl-2.0 | epl | epl 2 0
+epl-2.0 | eclipse | eclipse public license(?: version)? v?2(?: 0)?
+epl | epl | epl
+epl | eclipse | eclipse public
+cddl | cddl | cddl(?: 1 [01])?
+cddl | common development | common development and distribution
 cpl-1.0 | common | common public
-eupl | e | eupl(?: v?1 [012])?|european union public
-osl-3.0 | o | osl 3 0|open software license(?: version)? v?3(?: 0)?
-afl-3.0 | a | afl 3 0|academic free
+eupl | eupl | eupl(?: v?1 [012])?
+eupl | european union | european union public
+osl-3.0 | osl | osl 3 0
+osl-3.0 | open software | open software license(?: version)? v?3(?: 0)?
+afl-3.0 | afl | afl 3 0
+afl-3.0 | academic | academic free
 artistic-2.0 | artistic | artistic(?: license)? ?2(?: 0)?
 artistic | artistic | artistic|perl artistic
 bsl-1.0 | boost | boost software(?: license)?(?: version)? ?1(?: 0)?|boost
 busl-1.1 | business | business source(?: license)?(?: 1 1)?
-sspl-1.0 | s | sspl(?: v?1(?: 0)?)?|server side public
+sspl-1.0 | sspl | sspl(?: v?1(?: 0)?)?
+sspl-1.0 | server side | server side public
 elastic-2.0 | elastic | elastic(?: license)?(?: v?2(?: 0)?)?
 zlib | zlib | zlib|zlib libpng
 libpng | png | libpng|png reference library
 openssl | openssl | openssl|openssl ssleay
-psf-2.0 | p | psf(?: 2 0)?|python software foundation|python
+psf-2.0 | psf | psf(?: 2 0)?
+psf-2.0 | python | python software foundation|python
 php-3.0 | php | php(?: license)?(?: version)? 3(?: 0| 01)?|php
 ruby | ruby | ruby
 unlicense | unlicense | the unlicense|unlicense
-wtfpl | w | wtfpl|do what the f[a-z]* you want to public
+wtfpl | wtfpl | wtfpl
+wtfpl | do what the | do what the f[a-z]* you want to public
 beerware | beer | beerware|beer ware
-cc0-1.0 | c | cc0(?: 1 0)?(?: universal)?|creative commons zero
-cc-by-nc-nd-4.0 | c | cc by nc nd(?: [1-4] 0)?|creative commons attribution noncommercial noderiv[a-z]*(?: [1-4] 0)?
-cc-by-nc-sa-4.0 | c | cc by nc sa(?: [1-4] 0)?|creative commons attribution noncommercial sharealike(?: [1-4] 0)?
-cc-by-nc-4.0 | c | cc by nc(?: [1-4] 0)?|creative commons attribution noncommercial(?: [1-4] 0)?
-cc-by-nd-4.0 | c | cc by nd(?: [1-4] 0)?|creative commons attribution noderiv[a-z]*(?: [1-4] 0)?
-cc-by-sa-4.0 | c | cc by sa(?: [1-4] 0)?|creative commons attribution share ?alike(?: [1-4] 0)?
-cc-by-4.0 | c | cc by(?: [1-4] 0)?|creative commons attribution(?: [1-4] 0)?
+cc0-1.0 | cc0 | cc0(?: 1 0)?(?: universal)?
+cc0-1.0 | creative commons | creative commons zero
+cc-by-nc-nd-4.0 | cc by | cc by nc nd(?: [1-4] 0)?
+cc-by-nc-nd-4.0 | creative commons | creative commons attribution noncommercial noderiv[a-z]*(?: [1-4] 0)?
+cc-by-nc-sa-4.0 | cc by | cc by nc sa(?: [1-4] 0)?
+cc-by-nc-sa-4.0 | creative commons | creative commons attribution noncommercial sharealike(?: [1-4] 0)?
+cc-by-nc-4.0 | cc by | cc by nc(?: [1-4] 0)?
+cc-by-nc-4.0 | creative commons | creative commons attribution noncommercial(?: [1-4] 0)?
+cc-by-nd-4.0 | cc by | cc by nd(?: [1-4] 0)?
+cc-by-nd-4.0 | creative commons | creative commons attribution noderiv[a-z]*(?: [1-4] 0)?
+cc-by-sa-4.0 | cc by | cc by sa(?: [1-4] 0)?
+cc-by-sa-4.0 | creative commons | creative commons attribution share ?alike(?: [1-4] 0)?
+cc-by-4.0 | cc by | cc by(?: [1-4] 0)?
+cc-by-4.0 | creative commons | creative commons attribution(?: [1-4] 0)?
 creative-commons | creative | creative commons
-ofl-1.1 | o | ofl(?: 1 1)?|sil open font
-odbl | o | odbl(?: 1 0)?|open database
+ofl-1.1 | ofl | ofl(?: 1 1)?
+ofl-1.1 | sil open | sil open font
+odbl | odbl | odbl(?: 1 0)?
+odbl | open database | open database
 odc-by | open | open data commons attribution
-pddl | p | pddl(?: 1 0)?|public domain dedication
+pddl | pddl | pddl(?: 1 0)?
+pddl | public domain | public domain dedication
 postgresql | postgresql | postgresql
-ncsa | n | ncsa|university of illinois ncsa(?: open source)?
-upl-1.0 | u | upl 1 0|universal permissive
-ms-pl | m | ms pl|microsoft public
-ms-rl | m | ms rl|microsoft reciprocal
+ncsa | ncsa | ncsa
+ncsa | illinois | university of illinois ncsa(?: open source)?
+upl-1.0 | upl | upl 1 0
+upl-1.0 | universal permissive | universal permissive
+ms-pl | ms pl | ms pl
+ms-pl | microsoft | microsoft public
+ms-rl | ms rl | ms rl
+ms-rl | microsoft | microsoft reciprocal
 w3c | w3c | w3c(?: software(?: notice)?(?: and)?)?
 curl | curl | curl
 vim | vim | vim
