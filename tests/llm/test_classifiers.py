@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +36,30 @@ def test_quality_on_held_out_documents(spark):
     assert right > 0.97
 
 
+def plain_grade(text: str, model: quality.QualityModel) -> tuple[float, float]:
+    """Expected grade and chance of the second grade or better, from sequences and words counted one by one."""
+    data, words = text.encode(), re.findall(r"[^\x20\x09-\x0D]+", text)
+    if not words:
+        return float(model.grades[0]), 0.0
+    counts = Counter(data[i:i + 3] for i in range(len(data) - 2))
+    total = sum(n * model.weights[quality._buckets(np.frombuffer(c, np.uint8))[0]] for c, n in counts.items()) / max(len(data) - 2, 1)
+    total += model.weights[-1] * sum(a == b for a, b in zip(words, words[1:])) / len(words)
+    reach = [1 / (1 + math.exp(cut - total)) for cut in model.thresholds]
+    chances = [a - b for a, b in zip([1, *reach], [*reach, 0])]
+    return sum(g * c for g, c in zip(model.grades.tolist(), chances)), reach[0]
+
+
+def test_grades_equal_plain_ones(spark):
+    rng = np.random.default_rng(8)
+    model = quality.QualityModel(np.array([0, 1, 3]), np.array([-0.4, 0.7]), rng.normal(size=quality.BUCKETS + 1) * 3)
+    texts = ["", " \t", "a", "ab", "the the cat", "Été été 猫", "no no no no", "one\x0btwo  two\n", "many words and more " * 10_000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    got = quality.grade_documents(docs, model).collect()
+    assert len(got) == len(texts)
+    for row in got:
+        assert (row.expected_grade, row.good_probability) == pytest.approx(plain_grade(texts[row.doc_id], model), abs=1e-5)
+
+
 def test_toxicity_on_the_held_out_fold(spark):
     labels = spark.read.parquet(data_dir("sf0.1") + "/labels.parquet")
     scored = jobs.toxic_documents(spark, data_dir("sf0.1")).join(labels, "doc_id").where("held_out")
