@@ -2,49 +2,79 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from callscope.functions.calendar import call_date
 from callscope.functions.joins import bounded_broadcast
+from callscope.functions.partitions import deal_out
 
 # The measure of a call behind each experiment metric.
 METRICS = {"latency": "latency_ms", "csat": "csat_score", "cost": "cost_usd", "error_rate": "CASE WHEN is_success = 0 THEN 100 ELSE 0 END"}
 
 
+# A sum of squares below this share of its terms is what rounding left of zero.
+ROUNDING = 1e-12
+
+
+def _by_metric(df: DataFrame, *columns: str) -> DataFrame:
+    """One row per metric, with the columns that belong to it."""
+    own = F.array(*[F.struct(F.lit(metric).alias("metric"), *[F.col(f"{metric}_{c}").alias(c) for c in columns]) for metric in METRICS])
+    shared = [c for c in df.columns if c not in {f"{metric}_{c}" for metric in METRICS for c in columns}]
+    return df.select(*shared, F.explode(own).alias("own")).select(*shared, "own.*")
+
+
+def _day_pairs(values: DataFrame, rows: int, horizon: int) -> DataFrame:
+    """Per model, metric and two days at most ``horizon`` apart, products of what accounts did on both, summed over accounts.
+
+    Each account has a number of values (n) and their total (t) a day: tt, tn,
+    nt and nn are the sums of the later day's n or t times the earlier day's.
+    """
+    totals = [c for m in METRICS for c in (F.count(m).alias(f"{m}_n"), F.coalesce(F.sum(m), F.lit(0.0)).alias(f"{m}_t"))]
+    days = deal_out(values, rows, "model", "customer_id", rows_per_task=2_000_000).groupBy("model", "customer_id", "day").agg(*totals)
+    before = Window.partitionBy("model", "customer_id").orderBy("day").rangeBetween(-horizon, 0)
+    own = [f"{m}_{c}" for m in METRICS for c in "nt"]
+    pairs = days.select("model", "day", *own, F.collect_list(F.struct("day", *own)).over(before).alias("before")).select("model", "day", *own, F.explode("before").alias("e"))
+    products = [F.sum(F.col(f"{m}_{a}") * F.col(f"e.{m}_{b}")).cast("double").alias(f"{m}_{a}{b}") for m in METRICS for a in "nt" for b in "nt"]
+    return _by_metric(pairs.groupBy("model", "day", F.col("e.day").alias("earlier")).agg(*products), "tt", "tn", "nt", "nn")
+
+
 def experiment_confidence(experiments: DataFrame, calls: DataFrame) -> DataFrame:
     """Change of each experiment's metric against the days before, with a 95% confidence interval.
 
     Calls of one account resemble each other, so the standard error treats
-    accounts as independent, not calls. Calls are reduced to one row per model,
-    day and account first, and each experiment meets only the days it covers.
+    accounts as independent, not calls. It is a sum of squares over accounts.
+    An account's part is itself a sum over days, so its square is a sum over
+    pairs of days. These are summed over all accounts once, for all experiments,
+    so that no experiment has to go through the accounts.
     """
-    values = F.array(*[F.struct(F.lit(metric).alias("metric"), F.expr(value).cast("double").alias("value")) for metric, value in METRICS.items()])
-    cells = (
-        calls.where("model is not null and timestamp is not null").select("model", "customer_id", call_date("timestamp").alias("date"), F.explode(values).alias("v"))
-        .where("v.value is not null").groupBy("model", "date", "v.metric", "customer_id").agg(F.count("*").alias("n"), F.sum("v.value").alias("total"))
+    values = calls.where("model is not null and timestamp is not null").select(
+        "model", "customer_id", F.unix_date(call_date("timestamp")).alias("day"), *[F.expr(value).cast("double").alias(metric) for metric, value in METRICS.items()]
     )
-    days = experiments.select(
-        "experiment_id", "model", "metric", "start_date",
-        F.explode(F.sequence(F.date_sub("start_date", F.col("duration_days").cast("int")), F.date_add("start_date", F.col("duration_days").cast("int") - 1))).alias("date"),
-    ).select("experiment_id", "model", "metric", "date", (F.col("date") >= F.col("start_date")).alias("during"))
-    part = lambda column, during: F.coalesce(F.sum(F.when(F.col("during") == during, F.col(column))), F.lit(0))
-    accounts = days.join(cells, ["model", "metric", "date"]).groupBy("experiment_id", "customer_id").agg(
-        part("n", False).alias("n_before"), part("total", False).alias("total_before"), part("n", True).alias("n_during"), part("total", True).alias("total_during")
-    )
-    sums = accounts.groupBy("experiment_id").agg(
-        F.sum("n_before").alias("calls_before"), F.sum("n_during").alias("calls_during"), F.sum("total_before").alias("sum_before"), F.sum("total_during").alias("sum_during")
+    daily = _by_metric(values.groupBy("model", "day").agg(*[c for m in METRICS for c in (F.count(m).alias(f"{m}_n"), F.sum(m).alias(f"{m}_total"))]), "n", "total")
+    start, length = F.unix_date("start_date"), F.col("duration_days").cast("int")
+    periods = experiments.where("duration_days > 0").select("experiment_id", "model", "metric", start.alias("start"), (start - length).alias("first"), F.explode(F.sequence(start - length, start + length - 1)).alias("day"))
+    part = lambda column, during: F.sum(F.when((F.col("day") >= F.col("start")) == during, F.col(column)))
+    sums = periods.join(daily, ["model", "metric", "day"]).groupBy("experiment_id").agg(
+        part("n", False).alias("calls_before"), part("n", True).alias("calls_during"), part("total", False).alias("sum_before"), part("total", True).alias("sum_during")
     )
     means = experiments.select("experiment_id", "model", "metric", "significant").join(sums, "experiment_id", "left").select(
         "experiment_id", "model", "metric", "significant", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("calls_before", "calls_during")],
         F.try_divide("sum_before", "calls_before").alias("mean_before"), F.try_divide("sum_during", "calls_during").alias("mean_during"),
     )
-    pull = lambda period: F.try_divide(F.col(f"total_{period}") - F.col(f"n_{period}") * F.col(f"mean_{period}"), f"calls_{period}")
-    spread = accounts.join(means.select("experiment_id", "calls_before", "calls_during", "mean_before", "mean_during"), "experiment_id").groupBy("experiment_id").agg(
-        F.sqrt(F.sum(F.pow(pull("during") - pull("before"), F.lit(2)))).alias("spread")
+
+    # On a day of the experiment, an account adds (t - n * mean) / calls to its part; on a day before, it takes that away.
+    horizon = 2 * (experiments.agg(F.max("duration_days")).first()[0] or 0)
+    share = lambda day: F.when(F.col(day) >= F.col("start"), 1 / F.col("calls_during")).otherwise(-1 / F.col("calls_before"))
+    mean = lambda day: F.when(F.col(day) >= F.col("start"), F.col("mean_during")).otherwise(F.col("mean_before"))
+    both = share("day") * share("earlier") * F.when(F.col("day") == F.col("earlier"), 1).otherwise(2)
+    terms = [both * F.col("tt"), -both * mean("earlier") * F.col("tn"), -both * mean("day") * F.col("nt"), both * mean("day") * mean("earlier") * F.col("nn")]
+    compared = means.where("calls_before > 0 and calls_during > 0").select("experiment_id", "calls_before", "calls_during", "mean_before", "mean_during")
+    squares = periods.join(compared, "experiment_id").join(_day_pairs(values, calls.count(), horizon), ["model", "metric", "day"]).where("earlier >= first").groupBy("experiment_id").agg(
+        F.sum(sum(terms[1:], terms[0])).alias("square"), F.sum(sum(map(F.abs, terms[1:]), F.abs(terms[0]))).alias("size")
     )
-    change = F.col("mean_during") - F.col("mean_before")
-    error = F.when(change.isNotNull(), F.col("spread"))
+    spread = squares.select("experiment_id", F.sqrt(F.when(F.col("square") > ROUNDING * F.col("size"), F.col("square")).otherwise(0.0)).alias("error"))
+    change, error = F.col("mean_during") - F.col("mean_before"), F.col("error")
     return means.join(spread, "experiment_id", "left").select(
         "experiment_id", "model", "metric", "calls_before", "calls_during", "mean_before", "mean_during", change.alias("change"), error.alias("std_error"),
         (change - 1.96 * error).alias("ci_low"), (change + 1.96 * error).alias("ci_high"), "significant",

@@ -9,6 +9,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from callscope.functions.partitions import deal_out
 from callscope.operators import customers, marts, traffic
 from callscope.plans import jobs
 from callscope.sources.tables import Sources
@@ -123,3 +124,17 @@ def test_pricing_broadcasts_the_rate_card(spark):
     plan = plan_of(jobs.price_calls(spark, data_dir("sf0.01")), run=False)
     assert "BroadcastHashJoin" in plan
     assert "Exchange hashpartitioning" not in plan
+
+
+def test_tasks_grow_with_rows(spark):
+    df = spark.range(1000).withColumn("k", F.col("id") % 100)
+    dealt = deal_out(df, 1000, "k", rows_per_task=50)
+    assert dealt.rdd.getNumPartitions() == 20
+    parts = dealt.select("k", F.spark_partition_id().alias("part")).distinct()
+    assert parts.count() == 100 and dealt.count() == 1000
+
+
+def test_experiments_do_not_each_go_through_the_accounts(spark):
+    plan = plan_of(jobs.experiment_confidence(spark, data_dir("sf0.001")), run=False)
+    grouped = re.findall(r"hashpartitioning\(([^)]*)\)", plan)
+    assert any("customer_id" in k for k in grouped) and not any("customer_id" in k and "experiment_id" in k for k in grouped)
