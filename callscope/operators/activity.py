@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from callscope.functions.calendar import call_date, month_start
 from callscope.functions.numeric import COST_SCALE, unit_sum
+from callscope.functions.partitions import deal_out
 from callscope.operators.marts import customer_daily_usage
 
 COST_UNIT = float(10**COST_SCALE)
@@ -69,26 +70,28 @@ def peak_concurrency(calls: DataFrame) -> DataFrame:
 
     A call is in flight from its timestamp until its latency has passed. It is
     counted in every hour that it touches, from the hour's start if it began
-    earlier, so each hour is worked out by itself.
+    earlier, so each hour is worked out by itself. Copies of a call touch the
+    same hours, so they are dropped there, and calls are moved only once.
     """
     hour = lambda c: call_date(c).cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.hour(c))
     spans = (
         calls.where(F.col("model").isNotNull() & F.col("timestamp").isNotNull() & (F.col("latency_ms") > 0))
         .select("log_id", "model", F.col("timestamp").alias("start"), "latency_ms")
-        .distinct()
         .withColumn("end", F.expr("start + make_dt_interval(0, 0, 0, CAST(latency_ms / 1000 AS DECIMAL(18, 6)))"))
         .where("end > start")
         .withColumn("last", F.expr("end - INTERVAL '0.000001' SECOND"))
     )
-    placed = spans.select("model", "start", "end", F.explode(F.sequence(hour("start"), hour("last"), F.expr("INTERVAL 1 HOUR"))).alias("hour"))
-    steps = placed.select(
+    placed = spans.select("log_id", "model", "start", "end", F.explode(F.sequence(hour("start"), hour("last"), F.expr("INTERVAL 1 HOUR"))).alias("hour"))
+    once = deal_out(placed, calls.count(), "model", "hour").distinct()
+    steps = once.select(
         "model", "hour",
         F.explode(F.array(
             F.struct(F.greatest("start", "hour").alias("at"), F.lit(1).alias("step")),
             F.struct(F.col("end").alias("at"), F.lit(-1).alias("step")),
         )).alias("s"),
-    ).groupBy("model", "hour", "s.at").agg(F.sum("s.step").alias("step"))
-    running = Window.partitionBy("model", "hour").orderBy("at")
+    ).select("model", "hour", "s.*")
+    # Steps at the same moment count together.
+    running = Window.partitionBy("model", "hour").orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     # An end that falls into a later hour only lowers the count there, so it never makes a peak here.
     flying = steps.withColumn("n", F.sum("step").over(running)).where("n > 0")
     best = F.min(F.struct((-F.col("n")).alias("less"), F.col("at")))

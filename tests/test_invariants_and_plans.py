@@ -126,6 +126,12 @@ def test_pricing_broadcasts_the_rate_card(spark):
     assert "Exchange hashpartitioning" not in plan
 
 
+def test_concurrency_moves_calls_once(spark):
+    plan = plan_of(jobs.peak_concurrency(spark, data_dir("sf0.001")), run=False)
+    keys = re.findall(r"hashpartitioning\(([^)]*)\)", plan)
+    assert len(keys) == 2 and not any("log_id" in k for k in keys)
+
+
 def test_tasks_grow_with_rows(spark):
     df = spark.range(1000).withColumn("k", F.col("id") % 100)
     dealt = deal_out(df, 1000, "k", rows_per_task=50)
