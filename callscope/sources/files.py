@@ -36,6 +36,8 @@ CSV_OPTIONS = {
 # What a quoted empty field reads as at first: Spark takes an empty text for a
 # null. Two code points that are no characters, so no text consists of them.
 EMPTY_MARK = "\uffff\ufffe"
+# A CSV file whose fields may hold line breaks is read by one task, so larger tables are written as more files.
+ROWS_PER_FILE = 500_000
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, line_breaks: bool = True) -> DataFrame:
@@ -81,11 +83,13 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> int:
     """Replace the CSV output at ``path`` (header line, quoted as needed).
 
+    Each file has at most ``ROWS_PER_FILE`` rows, however many a task writes.
     ``single_file`` gathers the rows into one file; use it only for reports
     whose size is bounded (a few rows per model, month or use case).
     """
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    most = 0 if single_file else ROWS_PER_FILE
+    out.write.mode("overwrite").options(**CSV_OPTIONS, maxRecordsPerFile=most).csv(path)
     return df.sparkSession.read.options(**CSV_OPTIONS, multiLine="true", lineSep="\n").csv(path).count()
 
 

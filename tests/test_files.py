@@ -66,3 +66,14 @@ def test_nan_reads_as_null(spark):
     raw.write.parquet(f"{folder}/inference_logs.parquet")
     got = sorted((r.latency_ms is None, r.latency_ms) for r in read_table(spark, folder, "inference_logs").collect())
     assert got == [(False, 12.5), (True, None)]
+
+
+def test_large_csv_output_is_split_into_files(spark, monkeypatch):
+    monkeypatch.setattr(files, "ROWS_PER_FILE", 10)
+    # Invented texts with line breaks.
+    rows = [(i, f"first {i}\nsecond") for i in range(95)]
+    df = spark.createDataFrame(rows, "id long, note string").coalesce(1)
+    folder = tempfile.mkdtemp(prefix="callscope-files-")
+    assert files.write_csv(df, f"{folder}/many") == 95 and len(glob.glob(f"{folder}/many/*.csv")) == 10
+    assert sorted(tuple(r) for r in files.read_csv(spark, f"{folder}/many", df.schema).collect()) == rows
+    assert files.write_csv(df, f"{folder}/one", single_file=True) == 95 and len(glob.glob(f"{folder}/one/*.csv")) == 1
